@@ -1,0 +1,17 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest lookup, in rows, that is shipped to every task.  Above it the join
+# stays a shuffle join, where adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
+                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a lookup table, broadcasting it only when its row count is small enough."""
+    if lookup.count() <= max_rows:
+        lookup = F.broadcast(lookup)
+    return df.join(lookup, on, how)
