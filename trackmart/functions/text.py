@@ -16,6 +16,8 @@ STRAY_QUOTE = '(?<=[^,])"(?=[^,])'
 # Each field preceded by its separator; the line is given a leading comma so
 # that no match is empty.
 _FIELD_AFTER_COMMA = ',("(?:[^"]|"")*"|[^",]*)'
+# The same, capturing a quoted field's inside (group 1) or an unquoted field (group 2).
+_FIELD_PARTS = ',(?:"((?:[^"]|"")*)"|([^",]*))'
 
 
 def _col(c) -> Column:
@@ -56,6 +58,28 @@ def csv_fields(line) -> Column:
     return F.transform(raw, unquote_field)
 
 
+def csv_field_parts(line):
+    """Two arrays over the fields of a valid CSV line, both of the field count.
+
+    Element i of the first is the inside of field i when it is quoted, else
+    ''; element i of the second is field i when it is unquoted, else ''.  So
+    :func:`csv_field_at` needs no per-element lambda and stays in generated code.
+    """
+    text = F.concat(F.lit(","), _col(line))
+    return (F.regexp_extract_all(text, F.lit(_FIELD_PARTS), 1),
+            F.regexp_extract_all(text, F.lit(_FIELD_PARTS), 2))
+
+
+def csv_field_at(quoted, unquoted, pos) -> Column:
+    """Field ``pos`` (1-based) from the arrays of :func:`csv_field_parts`, unquoted.
+
+    Unquoted fields hold no quotes, so undoubling the concatenation is safe.
+    """
+    q = _col(quoted)
+    u = _col(unquoted)
+    return F.replace(F.concat(F.element_at(q, pos), F.element_at(u, pos)), F.lit('""'), F.lit('"'))
+
+
 def strip_spaces(c) -> Column:
     """Strip U+0020 spaces from both ends; other whitespace is kept."""
     return F.trim(_col(c), F.lit(" "))

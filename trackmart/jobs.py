@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackmart.plans import graph as gr
 from trackmart.plans import historic as hist
+from trackmart.plans import learning as ml
 from trackmart.plans import live as lv
 from trackmart.plans import marts
+from trackmart.plans import playlists as pl
+from trackmart.plans import reports as rp
+from trackmart.plans import sketches as sk
 from trackmart.sources.files import (
     load_ndjson,
     load_parquet,
@@ -202,3 +207,225 @@ def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_label_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist, label and track occurrences with their copies, stored."""
     return _stored(spark, "artist_label_tracks", marts.artist_label_tracks(tracks_rows(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reports on tracks
+
+def credit_string_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean popularity per unsplit artist credit string."""
+    return rp.credit_string_popularity(tracks_rows(spark, data_dir))
+
+
+def credit_string_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tracks per unsplit artist credit string."""
+    return rp.credit_string_track_counts(tracks_rows(spark, data_dir))
+
+
+def credit_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose URI and name credit lists have different lengths."""
+    return rp.credit_count_mismatch(tracks_rows(spark, data_dir))
+
+
+def cross_feed_credit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track URIs credited to different artist sets in different rows."""
+    return rp.cross_feed_credit_conflicts(tracks_rows(spark, data_dir))
+
+
+def isrc_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recording codes attached to several track URIs."""
+    return rp.isrc_conflicts(tracks_rows(spark, data_dir))
+
+
+def duplicate_track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records present more than once in the combined table."""
+    return rp.duplicate_track_rows(tracks_rows(spark, data_dir))
+
+
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist URIs credited under several names."""
+    return rp.artist_name_variants(tracks_rows(spark, data_dir))
+
+
+def feed_popularity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historic against live popularity of tracks in both feeds."""
+    return rp.feed_popularity_drift(historic_rows(spark, data_dir), live_rows(spark, data_dir))
+
+
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre pairs carried by one row, in distinct tracks."""
+    return rp.genre_cooccurrence(tracks_rows(spark, data_dir))
+
+
+def label_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct tracks and mean popularity per label and release year."""
+    return rp.label_by_year(tracks_rows(spark, data_dir))
+
+
+def artist_release_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last release and distinct tracks and albums per artist."""
+    return rp.artist_release_span(tracks_rows(spark, data_dir))
+
+
+def genre_track_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration, explicit share and distinct tracks per genre."""
+    return rp.genre_track_profile(tracks_rows(spark, data_dir))
+
+
+def curator_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct tracks and active period per curator."""
+    return rp.curator_activity(tracks_rows(spark, data_dir))
+
+
+def monthly_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additions per feed and UTC month."""
+    return rp.monthly_additions(historic_rows(spark, data_dir), live_rows(spark, data_dir))
+
+
+def album_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct tracks, mean popularity and labels per album."""
+    return rp.album_summary(tracks_rows(spark, data_dir))
+
+
+def top_tracks_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most popular distinct tracks per genre."""
+    return rp.top_tracks_by_genre(tracks_rows(spark, data_dir))
+
+
+def label_artist_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct artists and tracks per label."""
+    return rp.label_artist_roster(tracks_rows(spark, data_dir))
+
+
+def near_duplicate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track URIs grouped as one recording by normalised name, artists and length."""
+    return rp.near_duplicate_tracks(tracks_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- snapshots and playlists
+
+def incomplete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed snapshots without a manifest."""
+    pages, manifests, _, _ = _live_inputs(spark, data_dir)
+    return pl.incomplete_snapshots(pages, manifests)
+
+
+def manifest_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest counts against landed pages and items."""
+    pages, manifests, _, _ = _live_inputs(spark, data_dir)
+    return pl.manifest_consistency(pages, manifests)
+
+
+def late_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifests written after a newer snapshot of their playlist was announced."""
+    return pl.late_manifests(read_input(spark, data_dir, "snapshot_manifests"))
+
+
+def unresolved_artist_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited artist ids missing from the artist profiles."""
+    pages, manifests, artists, _ = _live_inputs(spark, data_dir)
+    return pl.unresolved_artist_lookups(pages, manifests, artists)
+
+
+def unresolved_album_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Album ids missing from the album details."""
+    pages, manifests, _, albums = _live_inputs(spark, data_dir)
+    return pl.unresolved_album_lookups(pages, manifests, albums)
+
+
+def playlist_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks added and removed between consecutive complete snapshots."""
+    return pl.playlist_snapshot_diff(history_rows(spark, data_dir))
+
+
+def playlist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots, current size and total churn per playlist."""
+    history = history_rows(spark, data_dir)
+    return pl.playlist_churn(history, pl.playlist_snapshot_diff(history))
+
+
+def track_playlist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playlists and listings per track in the current snapshots."""
+    pages, manifests, _, _ = _live_inputs(spark, data_dir)
+    return pl.track_playlist_reach(history_rows(spark, data_dir), lv.current_snapshots(pages, manifests))
+
+
+def snapshot_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, last and range of popularity per track over observed snapshots."""
+    pages = read_input(spark, data_dir, "playlist_pages")
+    return pl.snapshot_popularity_trend(history_rows(spark, data_dir), pages)
+
+
+# ---------------------------------------------------------------- approximate and sampled
+
+def approx_distinct_tracks_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct tracks per genre."""
+    return sk.approx_distinct_tracks_by_genre(tracks_rows(spark, data_dir))
+
+
+def approx_popularity_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of popularity per genre."""
+    return sk.approx_popularity_quantiles_by_genre(tracks_rows(spark, data_dir))
+
+
+def approx_heavy_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists credited on at least 1% of track-row credits, in one pass."""
+    return sk.approx_heavy_artists(tracks_rows(spark, data_dir))
+
+
+def approx_distinct_curators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct curators per playlist over complete snapshots."""
+    return sk.approx_distinct_curators(history_rows(spark, data_dir))
+
+
+def sample_tracks_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded ten-percent sample of distinct tracks per genre."""
+    return sk.sample_tracks_by_genre(tracks_rows(spark, data_dir))
+
+
+def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out popularity predictions from genres, duration, explicit, year and label."""
+    return ml.popularity_model(tracks_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- collaboration graph
+
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collaboration edges, stored once so every iteration reads them from storage."""
+    return materialize(marts.artist_collaborations(tracks_rows(spark, data_dir)), "artist_collaborations")
+
+
+def artist_collab_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collaborators and shared tracks per artist."""
+    return rp.artist_collab_degree(_edges(spark, data_dir))
+
+
+def artist_collab_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the collaboration graph."""
+    return gr.connected_components(_edges(spark, data_dir))
+
+
+def artist_collab_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of artists."""
+    return gr.pagerank(_edges(spark, data_dir))
+
+
+def artist_collab_kcore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core number of every artist."""
+    return gr.core_numbers(_edges(spark, data_dir))
+
+
+def artist_collab_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collaboration distance from the artist with the most distinct tracks."""
+    tracks = tracks_rows(spark, data_dir)
+    top = marts.top_artists_by_tracks(tracks, 1).collect()
+    edges = _edges(spark, data_dir)
+    if not top:
+        return edges.sparkSession.createDataFrame([], "artist_name string, hops int")
+    return gr.hops_from(edges, top[0]["artist_name"])
+
+
+def genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres for artists without any, propagated from collaborators until stable."""
+    edges = _edges(spark, data_dir)
+    known = gr.known_artist_genres(read_input(spark, data_dir, "artist_profiles"))
+    return gr.propagate_genres(edges, known)

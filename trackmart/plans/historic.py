@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from trackmart.functions.text import (
+    csv_field_at,
+    csv_field_parts,
     csv_fields,
     empty_to_null,
     is_valid_csv_line,
@@ -39,6 +41,18 @@ PARSED = "parsed"
 MAX_BROADCAST_FILES = 1_000_000
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer splits than cores.
+
+    Parsing is CPU-bound per line; a large export already arrives in many
+    splits and is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def repaired_lines(lines: DataFrame) -> DataFrame:
     """Every line with its quote-repaired text: columns line_id, value."""
     return lines.select("line_id", repair_quotes("value").alias("value"))
@@ -69,24 +83,31 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     stripped; NULL unless the line parsed).
     """
     headers = file_headers(lines.select("source_file", "line_no", "value"))
-    with_header = lookup_join(lines, headers, "source_file", "left", MAX_BROADCAST_FILES)
-    repaired = repair_quotes("value")
-    staged = with_header.select(
+    with_header = lookup_join(spread(lines), headers, "source_file", "left", MAX_BROADCAST_FILES)
+    repaired = with_header.select(
+        "line_id", "source_file", "line_no", "value", "header", "header_fields",
+        *[f"pos_{c}" for c in EXPORT_HEADER_TO_COLUMN.values()],
+        repair_quotes("value").alias("repaired"),
+    )
+    quoted, unquoted = csv_field_parts("repaired")
+    staged = repaired.select(
         "line_id", "source_file", "line_no", "value", "header", "header_fields",
         *[f"pos_{c}" for c in EXPORT_HEADER_TO_COLUMN.values()],
-        F.when(is_valid_csv_line(repaired), csv_fields(repaired)).alias("fields"),
+        F.when(is_valid_csv_line("repaired"), quoted).alias("quoted"),
+        F.when(is_valid_csv_line("repaired"), unquoted).alias("unquoted"),
     )
     is_header = F.coalesce(F.col("value") == F.col("header"), F.lit(False))
-    parses = F.coalesce(F.size("fields") == F.col("header_fields"), F.lit(False))
+    parses = F.coalesce(F.size("quoted") == F.col("header_fields"), F.lit(False))
     status = F.when(is_header, F.lit(HEADER)).when(parses, F.lit(PARSED)).otherwise(F.lit(QUARANTINED))
     raw = [
         F.when(
-            (status == PARSED) & (F.col(f"pos_{c}") > 0),
-            empty_to_null(F.element_at("fields", F.col(f"pos_{c}"))),
+            (F.col("status") == PARSED) & (F.col(f"pos_{c}") > 0),
+            empty_to_null(csv_field_at("quoted", "unquoted", F.col(f"pos_{c}"))),
         ).alias(c)
         for c in EXPORT_HEADER_TO_COLUMN.values()
     ]
-    return staged.select("line_id", "source_file", "line_no", "value", status.alias("status"), *raw)
+    with_status = staged.select("*", status.alias("status"))
+    return with_status.select("line_id", "source_file", "line_no", "value", "status", *raw)
 
 
 def clean_record_exprs() -> dict:

@@ -10,8 +10,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is small enough."""
-    if lookup.count() <= max_rows:
+                max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
+    """Join a lookup table, broadcasting it only when its row count is small enough.
+
+    ``rows`` passes a count already known, which saves counting again.
+    """
+    n = lookup.count() if rows is None else rows
+    if n <= max_rows:
         lookup = F.broadcast(lookup)
     return df.join(lookup, on, how)

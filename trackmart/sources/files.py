@@ -87,13 +87,16 @@ def write_parquet(df: DataFrame, path: str, rebase: str = "CORRECTED") -> None:
        .parquet(path))
 
 
-def load_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+def load_parquet(spark: SparkSession, path: str, table: str, partitioned: bool = False) -> DataFrame:
     """Point a table at the Parquet files under ``path``, replacing its previous version.
 
-    The files are not copied; the catalog entry is swapped.
+    The files are not copied; the catalog entry is swapped.  For a folder
+    written with ``partitionBy`` the partitions are registered too.
     """
     _drop_external(spark, table)
     spark.catalog.createTable(table, path=path, source="parquet")
+    if partitioned:
+        spark.catalog.recoverPartitions(table)
     return spark.table(table)
 
 
@@ -106,11 +109,13 @@ def materialize(df: DataFrame, table: str, partition_by=None) -> DataFrame:
     """Store a result as a table in a fresh folder, replace the previous version, scan it back."""
     spark = df.sparkSession
     path = new_run_dir(spark, f"tables/{table.replace('.', '/')}")
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # One writer task per partition value, so each value gets few files.
+        writer = df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("errorifexists")
     writer.parquet(path)
-    return load_parquet(spark, path, table)
+    return load_parquet(spark, path, table, partitioned=bool(partition_by)).select(*df.columns)
 
 
 def _drop_external(spark: SparkSession, table: str) -> None:
