@@ -429,3 +429,69 @@ def genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = _edges(spark, data_dir)
     known = gr.known_artist_genres(read_input(spark, data_dir, "artist_profiles"))
     return gr.propagate_genres(edges, known)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream(spark: SparkSession, data_dir: str, name: str, schema,
+            files_per_trigger: int = 1) -> DataFrame:
+    """A file stream over the Parquet files of one input table as they appear in ``data_dir``."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+
+
+def _live_refresh(spark: SparkSession, data_dir: str, table: str, genre_table: str) -> None:
+    from trackmart.schemas import MANIFEST_SCHEMA
+    from trackmart.streaming.snapshots import refresh_live_snapshots
+
+    run = new_run_dir(spark, "stream_live")
+    manifests = _stream(spark, data_dir, "snapshot_manifests", MANIFEST_SCHEMA)
+    query = refresh_live_snapshots(
+        manifests,
+        pages=lambda: read_input(spark, data_dir, "playlist_pages"),
+        artists=lambda: read_input(spark, data_dir, "artist_profiles"),
+        albums=lambda: read_input(spark, data_dir, "album_details"),
+        checkpoint=f"{run}/checkpoint",
+        table=table,
+        published_table=f"{table}_published",
+        derived={genre_table: marts.genre_summary},
+    )
+    query.awaitTermination()
+
+
+def stream_live_snapshots(spark: SparkSession, data_dir: str, table: str = "live_streamed") -> DataFrame:
+    """Run the manifest-driven live refresh over every manifest; return the live table."""
+    _live_refresh(spark, data_dir, table, f"{table}_genre_summary")
+    return spark.table(table)
+
+
+def stream_live_genre_summary(spark: SparkSession, data_dir: str,
+                              table: str = "live_streamed") -> DataFrame:
+    """Run the live refresh and return the genre summary it keeps current."""
+    _live_refresh(spark, data_dir, table, f"{table}_genre_summary")
+    return spark.table(f"{table}_genre_summary")
+
+
+def stream_export_ingest(spark: SparkSession, data_dir: str, table: str = "historic_streamed") -> DataFrame:
+    """Ingest export files as they land, appending new distinct records; return the table."""
+    from trackmart.schemas import EXPORT_LINE_SCHEMA
+    from trackmart.streaming.exports import ingest_export_stream
+
+    run = new_run_dir(spark, "stream_exports")
+    lines = _stream(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {table}")
+    query = ingest_export_stream(lines, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint", table)
+    query.awaitTermination()
+    return spark.read.schema(TRACK_SCHEMA).parquet(f"{run}/table")
+
+
+def stream_hourly_additions(spark: SparkSession, data_dir: str, table: str = "hourly_additions") -> DataFrame:
+    """Streaming count of distinct playlist additions per UTC hour; return the final table."""
+    from trackmart.schemas import PAGE_SCHEMA
+    from trackmart.streaming.additions import hourly_additions_stream
+
+    run = new_run_dir(spark, "stream_additions")
+    pages = _stream(spark, data_dir, "playlist_pages", PAGE_SCHEMA)
+    hourly_additions_stream(pages, f"{run}/checkpoint", table).awaitTermination()
+    return spark.table(table)

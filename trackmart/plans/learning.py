@@ -25,7 +25,8 @@ def popularity_features(tracks: DataFrame) -> DataFrame:
         F.coalesce(F.col("duration_min"), F.lit(-1.0)).alias("duration"),
         F.when(F.col("explicit"), 1.0).when(~F.col("explicit"), 0.0).otherwise(0.5).alias("explicit_f"),
         F.coalesce(year_of("release_date").cast("double"), F.lit(-1.0)).alias("year"),
-        F.coalesce(F.col("label"), F.lit("<none>")).alias("label_s"),
+        F.when(F.col("label").isNull(), F.lit("none")).otherwise(F.concat(F.lit("label:"), F.col("label")))
+        .alias("label_s"),
     )
 
 

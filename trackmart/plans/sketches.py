@@ -8,9 +8,6 @@ from mergeable Misra-Gries summaries built per partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from trackmart.operators.lists import explode_list
@@ -62,16 +59,18 @@ def approx_distinct_curators(history: DataFrame) -> DataFrame:
 HEAVY_CAPACITY = 2000
 
 
-def _prune(counts: dict, capacity: int) -> dict:
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
+def _summaries(capacity: int):
+    """The per-partition summariser; self-contained so it ships to Python workers by value."""
+    def summarize(batches):
+        import pandas
 
+        def prune(counts):
+            if len(counts) <= capacity:
+                return counts
+            cut = sorted(counts.values(), reverse=True)[capacity]
+            return {k: v - cut for k, v in counts.items() if v > cut}
 
-def _summaries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
+        counts = {}
         total = 0
         for pdf in batches:
             col = pdf["item"]
@@ -79,9 +78,9 @@ def _summaries(capacity: int):
             for k, v in col.value_counts(dropna=True).items():
                 counts[k] = counts.get(k, 0) + int(v)
             if len(counts) > 4 * capacity:
-                counts = _prune(counts, capacity)
-        counts = _prune(counts, capacity)
-        yield pd.DataFrame({
+                counts = prune(counts)
+        counts = prune(counts)
+        yield pandas.DataFrame({
             "item": list(counts.keys()) + [None],
             "count": list(counts.values()) + [total],
             "is_total": [False] * len(counts) + [True],

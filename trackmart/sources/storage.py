@@ -19,6 +19,8 @@ def work_dir(spark: SparkSession) -> str:
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder on shared storage"
