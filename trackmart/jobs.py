@@ -346,7 +346,9 @@ def playlist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_playlist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playlists and listings per track in the current snapshots."""
     pages, manifests, _, _ = _live_inputs(spark, data_dir)
-    return pl.track_playlist_reach(history_rows(spark, data_dir), lv.current_snapshots(pages, manifests))
+    bound = lv.manifest_bound(manifests)
+    return pl.track_playlist_reach(history_rows(spark, data_dir),
+                                   lv.current_snapshots(pages, manifests, bound), bound)
 
 
 def snapshot_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:

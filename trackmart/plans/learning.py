@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, functions as F
 
 from trackmart.functions.text import split_tokens
@@ -38,10 +38,11 @@ def split_holdout(tracks: DataFrame):
 
 
 def popularity_model(tracks: DataFrame, seed: int = 11) -> DataFrame:
-    """Predict popularity of held-out rows from a gradient-boosted tree model.
+    """Predict popularity of held-out rows with a random forest trained on the other rows.
 
     Genres become a bag of words, labels a one-hot code; missing values get
-    their own code.  Predictions are clipped to [0, 100].
+    their own code.  Trees are grown in parallel over the cluster.
+    Predictions are clipped to [0, 100].
     """
     train, held = split_holdout(tracks)
     pipeline = Pipeline(stages=[
@@ -51,8 +52,8 @@ def popularity_model(tracks: DataFrame, seed: int = 11) -> DataFrame:
         OneHotEncoder(inputCols=["label_idx"], outputCols=["label_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["genre_vec", "label_vec", "duration", "explicit_f", "year"],
                         outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="popularity", maxIter=40, maxDepth=5,
-                     lossType="absolute", seed=seed),
+        RandomForestRegressor(featuresCol="features", labelCol="popularity", numTrees=50,
+                              maxDepth=8, seed=seed),
     ])
     model = pipeline.fit(popularity_features(train))
     scored = model.transform(popularity_features(held))

@@ -26,18 +26,28 @@ def complete_snapshot_ids(manifests: DataFrame) -> DataFrame:
     return manifests.select("snapshot_id").distinct()
 
 
-def complete_items(pages: DataFrame, manifests: DataFrame) -> DataFrame:
+def manifest_bound(manifests: DataFrame) -> int:
+    """Manifest rows: an upper bound on complete and on chosen snapshots.
+
+    Counting a stored table is answered from file metadata, so the bound is
+    cheap and is known before any page is read.
+    """
+    return manifests.count()
+
+
+def complete_items(pages: DataFrame, manifests: DataFrame, bound: int | None = None) -> DataFrame:
     """Items with a non-NULL track on every page row of a complete snapshot."""
+    bound = manifest_bound(manifests) if bound is None else bound
     pages = lookup_join(pages, complete_snapshot_ids(manifests), "snapshot_id", "left_semi",
-                        MAX_BROADCAST_KEYS)
+                        MAX_BROADCAST_KEYS, rows=bound)
     return page_items(pages).where(F.col("item.track").isNotNull())
 
 
-def current_snapshots(pages: DataFrame, manifests: DataFrame) -> DataFrame:
+def current_snapshots(pages: DataFrame, manifests: DataFrame, bound: int | None = None) -> DataFrame:
     """Per playlist, the highest complete snapshot id that holds a track."""
     return (
         complete_items(pages.select("snapshot_id", "playlist_id", "page_id", "page_no",
-                                    "fetched_at", "items"), manifests)
+                                    "fetched_at", "items"), manifests, bound)
         .groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
     )
 
@@ -83,12 +93,13 @@ def artist_genre_sets(flat: DataFrame, artists: DataFrame) -> DataFrame:
     in many snapshots is looked up once.  Artists missing from the profiles
     add nothing.
     """
+    bound = artists.count()
     profiles = artists.select("artist_id", "genres").dropDuplicates(["artist_id"])
     credits = (
         flat.select("artist_ids").where(F.col("artist_ids").isNotNull()).distinct()
         .select("artist_ids", F.explode(F.array_distinct("artist_ids")).alias("artist_id"))
     )
-    found = lookup_join(credits, profiles, "artist_id", "inner")
+    found = lookup_join(credits, profiles, "artist_id", "inner", rows=bound)
     return found.groupBy("artist_ids").agg(
         F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("genres")))), ", ")
         .alias("artist_genres")
@@ -105,15 +116,16 @@ def enrich(flat: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
     """Add artist_genres ('' when no credited artist has genres), label and copyrights."""
     with_genres = flat.join(artist_genre_sets(flat, artists), "artist_ids", "left").withColumn(
         "artist_genres", F.coalesce("artist_genres", F.lit("")))
-    return lookup_join(with_genres, album_lookup(albums), "album_id", "left")
+    return lookup_join(with_genres, album_lookup(albums), "album_id", "left", rows=albums.count())
 
 
 def ingest_live(pages: DataFrame, manifests: DataFrame, artists: DataFrame,
                 albums: DataFrame) -> DataFrame:
     """The live track table: each playlist's newest counted snapshot, distinct records."""
-    chosen = current_snapshots(pages, manifests)
+    bound = manifest_bound(manifests)
+    chosen = current_snapshots(pages, manifests, bound)
     current = lookup_join(pages, chosen, ["playlist_id", "snapshot_id"], "left_semi",
-                          MAX_BROADCAST_KEYS)
+                          MAX_BROADCAST_KEYS, rows=bound)
     items = page_items(current).where(F.col("item.track").isNotNull())
     return enrich(flatten_items(items), artists, albums).select(*TRACK_COLUMNS).dropDuplicates()
 

@@ -38,7 +38,8 @@ def published_map(manifests: DataFrame, pages: DataFrame) -> DataFrame:
 def live_rows_for(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
     """Canonical distinct rows of the chosen (playlist_id, snapshot_id) snapshots."""
     current = lv.lookup_join(pages, chosen.select("playlist_id", "snapshot_id"),
-                             ["playlist_id", "snapshot_id"], "left_semi", lv.MAX_BROADCAST_KEYS)
+                             ["playlist_id", "snapshot_id"], "left_semi", lv.MAX_BROADCAST_KEYS,
+                             rows=chosen.count())
     items = lv.page_items(current).where(F.col("item.track").isNotNull())
     return lv.enrich(lv.flatten_items(items), artists, albums).select(*TRACK_COLUMNS).dropDuplicates()
 
