@@ -81,10 +81,19 @@ def write_parquet(df: DataFrame, path: str, rebase: str = "CORRECTED") -> None:
     CORRECTED stores proleptic Gregorian dates, which every reader agrees on;
     LEGACY stores the hybrid Julian calendar of Spark 2.
     """
-    (df.write.mode("overwrite")
-       .option("datetimeRebaseMode", rebase)
-       .option("int96RebaseMode", rebase)
-       .parquet(path))
+    spark = df.sparkSession
+    keys = ("spark.sql.parquet.datetimeRebaseModeInWrite", "spark.sql.parquet.int96RebaseModeInWrite")
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, rebase)
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def load_parquet(spark: SparkSession, path: str, table: str, partitioned: bool = False) -> DataFrame:
