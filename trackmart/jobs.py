@@ -497,3 +497,18 @@ def stream_hourly_additions(spark: SparkSession, data_dir: str, table: str = "ho
     pages = _stream(spark, data_dir, "playlist_pages", PAGE_SCHEMA)
     hourly_additions_stream(pages, f"{run}/checkpoint", table).awaitTermination()
     return spark.table(table)
+
+
+def genre_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three inferred genres for artists whose profile lists none."""
+    from trackmart.plans.inference import infer_genres
+
+    tracks = materialize(tracks_rows(spark, data_dir), "genre_inference_tracks")
+    edges = marts.artist_collaborations(tracks)
+    return infer_genres(read_input(spark, data_dir, "artist_profiles"), tracks, edges,
+                        history_rows(spark, data_dir))
+
+
+def label_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre mix of every label: rows, distinct tracks and share of the label's rows."""
+    return rp.label_genre_mix(tracks_rows(spark, data_dir))

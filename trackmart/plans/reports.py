@@ -231,3 +231,18 @@ def artist_collab_degree(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("collaborators"),
         F.sum("collaboration_count").cast("long").alias("shared_tracks"),
     )
+
+
+def label_genre_mix(tracks: DataFrame) -> DataFrame:
+    """Per label and genre token: rows carrying both, distinct tracks, and the share of the label's rows.
+
+    Shows which genres each label releases; NULL labels are left out, '' is a
+    label and the '' genre token counts like any other.
+    """
+    labelled = tracks.where(F.col("label").isNotNull())
+    rows = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("label_rows"))
+    g = explode_list(labelled, "artist_genres", "genre", keep=["label", "track_uri"])
+    mix = g.groupBy("label", "genre").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("track_uri").alias("tracks"))
+    return mix.join(rows, "label").select(
+        "label", "genre", "rows", "tracks", (F.col("rows") / F.col("label_rows")).alias("share"))
