@@ -108,10 +108,16 @@ def load_live_tracks(spark: SparkSession, data_dir: str, table: str = "live") ->
     return load_ndjson(spark, staged, table, TRACK_SCHEMA)
 
 
-def live_snapshot_history(spark: SparkSession, data_dir: str,
-                          table: str = "live_history") -> DataFrame:
-    """Rows of every complete snapshot, written partitioned by snapshot."""
-    return materialize(history_rows(spark, data_dir), table, partition_by=["snapshot_id"])
+def live_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every complete snapshot, written as a folder partitioned by snapshot_id.
+
+    The folder is read back by path, so partitions are discovered from the
+    layout instead of being registered one by one in the catalog.
+    """
+    rows = history_rows(spark, data_dir)
+    path = f"{new_run_dir(spark, 'live_history')}/history"
+    rows.repartition("snapshot_id").write.mode("errorifexists").partitionBy("snapshot_id").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def combine_tracks(spark: SparkSession, data_dir: str, table: str = "tracks") -> DataFrame:

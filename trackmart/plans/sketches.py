@@ -93,10 +93,11 @@ def heavy_hitters(items: DataFrame, item: str, min_share: float,
     """Items making up at least ``min_share`` of all occurrences, from one pass over the data.
 
     Each partition reduces its items to a Misra-Gries summary of ``capacity``
-    counters; the summaries are summed per item and reduced once more, which
-    keeps the error bound of one summary over all the data.  Every item with
-    a share of at least ``min_share`` is returned; an item below
-    ``min_share - 1 / (capacity + 1)`` never is.  ``share`` is the summary
+    counters, which undercounts any item by at most the partition's size over
+    ``capacity + 1``.  Summing the summaries per item keeps that bound over
+    all N occurrences, so only the scalar N ever reaches the driver.  Every
+    item with a share of at least ``min_share`` is returned; an item below
+    ``min_share - 1 / (capacity + 1)`` never is.  ``share`` is the summed
     count over N plus half the error bound, within ``1 / (2 (capacity + 1))``
     of the true share.
     """
@@ -104,14 +105,11 @@ def heavy_hitters(items: DataFrame, item: str, min_share: float,
         _summaries(capacity), "item string, count long, is_total boolean")
     merged = parts.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
     n = merged.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
-    counters = merged.where(~F.col("is_total"))
-    cut_row = counters.orderBy(F.col("count").desc()).select("count").offset(capacity).limit(1).collect()
-    cut = cut_row[0][0] if cut_row else 0
     eps = 1.0 / (capacity + 1)
-    summary = counters.select("item", (F.col("count") - F.lit(cut)).alias("count")).where(F.col("count") > 0)
+    counters = merged.where(~F.col("is_total"))
     if n == 0:
-        return summary.select(F.col("item").alias(item), F.lit(0.0).alias("share")).limit(0)
-    return summary.where(F.col("count") >= F.lit((min_share - eps) * n)).select(
+        return counters.select(F.col("item").alias(item), F.lit(0.0).alias("share")).limit(0)
+    return counters.where(F.col("count") >= F.lit((min_share - eps) * n)).select(
         F.col("item").alias(item), (F.col("count") / F.lit(float(n)) + F.lit(eps / 2)).alias("share"))
 
 
