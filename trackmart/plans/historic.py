@@ -131,8 +131,16 @@ def clean_record_columns():
 
 
 def parsed_records(classified: DataFrame, keep=()) -> DataFrame:
-    """Cleaned records of the parsed lines, before de-duplication."""
-    return classified.where(F.col("status") == PARSED).select(*keep, *clean_record_columns())
+    """Cleaned records of the parsed lines, before de-duplication.
+
+    The record is kept as a zero- or one-element array and inlined, rather
+    than filtered: a filter on the status would be pushed below the
+    projection and evaluate the repair, validation and split of every line a
+    second time.
+    """
+    record = F.struct(*[F.col(k) for k in keep], *clean_record_columns())
+    one_if_parsed = F.when(F.col("status") == PARSED, F.lit(1)).otherwise(F.lit(0))
+    return classified.select(F.inline(F.slice(F.array(record), F.lit(1), one_if_parsed)))
 
 
 def ingest_historic(lines: DataFrame) -> DataFrame:
