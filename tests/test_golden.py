@@ -15,6 +15,7 @@ def _row(**kw):
     return tuple(kw.get(c) for c in TRACK_COLUMNS)
 
 
+# A small track table made up for the test, with known answers for every model.
 LIVE = [
     _row(track_uri="t1", track_name="Alpha", artist_names="Ann, Bob", artist_genres="pop, rock",
          popularity=80, release_date=D(2020, 5, 1), label="Red"),

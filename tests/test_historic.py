@@ -16,6 +16,8 @@ HEADER_B = ('Label,Track URI,Track Name,Artist URI(s),Artist Name(s),Album URI,A
             'Album Release Date,Disc Number,Track Number,Track Duration (ms),Explicit,Popularity,'
             'ISRC,Added By,Added At,Artist Genres,Copyrights')
 
+# Export lines made up for the test, deliberately dirty: stray quotes, repeated lines
+# and headers, cut-short and blank lines, noisy numbers and dates.
 GOOD = ('t:1,Alpha,"a:1,a:2","Ann,Bob",al:1,Album One,2020-05,#1,3,210000 ms,true,7.0,ZZ1,u1,'
         '2020-03-04T05:06:07Z,"pop,rock",120.5,Red,"C x, P y"')
 LINES = [

@@ -9,6 +9,7 @@ from trackmart.schemas import TRACK_COLUMNS, TRACK_SCHEMA
 
 
 def _tracks(spark, n=6000, seed=3):
+    """Random track rows made up for the test, with one artist on a third of them."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

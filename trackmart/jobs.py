@@ -19,6 +19,7 @@ from trackmart.plans import playlists as pl
 from trackmart.plans import reports as rp
 from trackmart.plans import sketches as sk
 from trackmart.sources.files import (
+    drop_external_table,
     load_ndjson,
     load_parquet,
     materialize,
@@ -487,8 +488,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, table: str = "histo
 
     run = new_run_dir(spark, "stream_exports")
     lines = _stream(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE {table}")
+    drop_external_table(spark, table)
     query = ingest_export_stream(lines, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint", table)
     query.awaitTermination()
     return spark.read.schema(TRACK_SCHEMA).parquet(f"{run}/table")

@@ -127,6 +127,11 @@ def materialize(df: DataFrame, table: str, partition_by=None) -> DataFrame:
     return load_parquet(spark, path, table, partitioned=bool(partition_by)).select(*df.columns)
 
 
+def drop_external_table(spark: SparkSession, table: str) -> None:
+    """Remove a table's catalog entry, never its files; a managed table is refused."""
+    _drop_external(spark, table)
+
+
 def _drop_external(spark: SparkSession, table: str) -> None:
     if not spark.catalog.tableExists(table):
         return
