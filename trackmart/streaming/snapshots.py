@@ -7,8 +7,11 @@ stream-static semi join with the landed pages) and reduced to the highest
 snapshot id per playlist by a streaming aggregation whose state lives in the
 checkpoint.  Late manifests of older snapshots, repeated manifests and empty
 snapshots therefore never change the published map.  After every trigger
-the live table is rebuilt from the map and the published snapshot id per
-playlist is stored beside it; a replayed batch rebuilds the same tables.
+only playlists whose published snapshot changed are flattened and enriched
+again; the other playlists keep their stored rows.  Rows per playlist, the
+live table and the published snapshot id per playlist are stored in that
+order, the map last, so a batch replayed after a failure finds the same
+changes and rebuilds the same tables.
 """
 
 from __future__ import annotations
@@ -35,13 +38,21 @@ def published_map(manifests: DataFrame, pages: DataFrame) -> DataFrame:
             .groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id")))
 
 
-def live_rows_for(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
-    """Canonical distinct rows of the chosen (playlist_id, snapshot_id) snapshots."""
+def playlist_rows_for(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame,
+                      bound: int) -> DataFrame:
+    """Distinct canonical rows per playlist of the chosen (playlist_id, snapshot_id) snapshots."""
     current = lv.lookup_join(pages, chosen.select("playlist_id", "snapshot_id"),
                              ["playlist_id", "snapshot_id"], "left_semi", lv.MAX_BROADCAST_KEYS,
-                             rows=chosen.count())
+                             rows=bound)
     items = lv.page_items(current).where(F.col("item.track").isNotNull())
-    return lv.enrich(lv.flatten_items(items), artists, albums).select(*TRACK_COLUMNS).dropDuplicates()
+    flat = lv.flatten_items(items, keep=["playlist_id"])
+    return lv.enrich(flat, artists, albums).select("playlist_id", *TRACK_COLUMNS).dropDuplicates()
+
+
+def _stored_or_empty(spark, table: str, like: DataFrame) -> DataFrame:
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
+    return spark.createDataFrame([], like.schema)
 
 
 def refresh_live_snapshots(
@@ -66,11 +77,24 @@ def refresh_live_snapshots(
     """
     plan = published_map(manifests, pages())
 
+    rows_table = f"{table}_by_playlist"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        chosen = materialize(batch.select("playlist_id", "snapshot_id"), published_table)
-        live = materialize(live_rows_for(chosen, pages(), artists(), albums()), table)
+        spark = batch.sparkSession
+        new_map = materialize(batch.select("playlist_id", "snapshot_id"), f"{published_table}_next")
+        old_map = _stored_or_empty(spark, published_table, new_map)
+        changed = new_map.join(old_map, ["playlist_id", "snapshot_id"], "left_anti")
+        n_changed = changed.count()
+        if n_changed == 0 and spark.catalog.tableExists(table):
+            return
+        fresh = playlist_rows_for(changed, pages(), artists(), albums(), n_changed)
+        old_rows = _stored_or_empty(spark, rows_table, fresh)
+        kept = old_rows.join(changed.select("playlist_id"), "playlist_id", "left_anti")
+        rows = materialize(kept.unionByName(fresh), rows_table)
+        live = materialize(rows.select(*TRACK_COLUMNS).dropDuplicates(), table)
         for name, fn in (derived or {}).items():
             materialize(fn(live), name)
+        materialize(new_map, published_table)
 
     writer = (plan.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
