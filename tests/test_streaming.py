@@ -8,6 +8,7 @@ from trackmart.plans import marts
 from trackmart.schemas import EXPORT_LINE_SCHEMA, MANIFEST_SCHEMA, PAGE_SCHEMA
 from trackmart.streaming import hourly_additions_stream, ingest_export_stream, refresh_live_snapshots
 from trackmart.streaming.additions import hourly_additions
+from trackmart.streaming.exports import stored_records
 from tests import livedata
 from tests.helpers import rows_of
 from tests.test_historic import LINES
@@ -65,7 +66,7 @@ def test_export_stream_matches_batch(spark, scratch):
                              table="historic_stream_test")
     q.awaitTermination()
     batch = hist.ingest_historic(spark.createDataFrame(rows, EXPORT_LINE_SCHEMA))
-    stored = spark.read.parquet(f"{scratch}/table")
+    stored = stored_records(spark, f"{scratch}/table")
     assert rows_of(stored) == rows_of(batch)
     assert stored.count() == batch.count()
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 3
@@ -73,7 +74,8 @@ def test_export_stream_matches_batch(spark, scratch):
     q = ingest_export_stream(stream, f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/ckpt",
                              table="historic_stream_test")
     q.awaitTermination()
-    assert spark.read.parquet(f"{scratch}/table").count() == batch.count()
+    assert stored_records(spark, f"{scratch}/table").count() == batch.count()
+    assert spark.table("historic_stream_test").count() == batch.count()
 
 
 def test_hourly_additions_count_each_item_once(spark, scratch):

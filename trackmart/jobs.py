@@ -484,14 +484,14 @@ def stream_live_genre_summary(spark: SparkSession, data_dir: str,
 def stream_export_ingest(spark: SparkSession, data_dir: str, table: str = "historic_streamed") -> DataFrame:
     """Ingest export files as they land, appending new distinct records; return the table."""
     from trackmart.schemas import EXPORT_LINE_SCHEMA
-    from trackmart.streaming.exports import ingest_export_stream
+    from trackmart.streaming.exports import ingest_export_stream, stored_records
 
     run = new_run_dir(spark, "stream_exports")
     lines = _stream(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)
     drop_external_table(spark, table)
     query = ingest_export_stream(lines, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint", table)
     query.awaitTermination()
-    return spark.read.schema(TRACK_SCHEMA).parquet(f"{run}/table")
+    return stored_records(spark, f"{run}/table")
 
 
 def stream_hourly_additions(spark: SparkSession, data_dir: str, table: str = "hourly_additions") -> DataFrame:

@@ -7,28 +7,58 @@ does; its distinct records are anti-joined (NULL-safe, on all 18 columns)
 against the rows already stored and the rest appended.  A replayed batch or
 a file received twice therefore appends nothing new, and the final table
 equals a full batch load.
+
+Stored rows are partitioned by a hash bucket of the whole record, so a
+batch reads back only the buckets its own records fall in rather than the
+whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from trackmart.plans import historic as hist
 from trackmart.schemas import EXPORT_LINE_SCHEMA, TRACK_COLUMNS, TRACK_SCHEMA
+from trackmart.sources.storage import new_run_dir
+
+# Hash buckets of the stored records; a batch touching few buckets reads few folders.
+RECORD_BUCKETS = 256
+STORED_SCHEMA = StructType(TRACK_SCHEMA.fields + [StructField("record_bucket", IntegerType())])
+
+
+def record_bucket(buckets: int = RECORD_BUCKETS):
+    """Hash bucket of a canonical record over all 18 columns."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in TRACK_COLUMNS]), F.lit(buckets)).cast("int")
+
+
+def new_records(records: DataFrame, stored: DataFrame, keys=()) -> DataFrame:
+    """Distinct records not already stored, compared NULL-safely on every column."""
+    cond = [records[c].eqNullSafe(stored[c]) for c in [*TRACK_COLUMNS, *keys]]
+    return records.dropDuplicates().join(stored, cond, "left_anti")
+
 
+def stored_records(spark: SparkSession, table_path: str) -> DataFrame:
+    """The canonical rows stored so far under ``table_path``."""
+    return spark.read.schema(STORED_SCHEMA).parquet(table_path).select(*TRACK_COLUMNS)
 
-def _ensure_folder(spark: SparkSession, path: str, schema) -> None:
+
+def _ensure_folder(spark: SparkSession, path: str, schema, partition_by=None) -> None:
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
     except Exception:
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
 
 
-def new_records(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct records not already stored, compared NULL-safely on every column."""
-    cond = [records[c].eqNullSafe(stored[c]) for c in TRACK_COLUMNS]
-    return records.dropDuplicates().join(stored, cond, "left_anti")
+def _write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a batch's rows to a fresh folder and read them back, so they are computed once."""
+    path = f"{new_run_dir(df.sparkSession, purpose)}/rows"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def ingest_export_stream(
@@ -41,24 +71,33 @@ def ingest_export_stream(
 ) -> StreamingQuery:
     """Start the incremental ingest of a streaming DataFrame of export lines.
 
-    Clean rows are appended under ``table_path`` (registered as ``table``),
-    quarantined lines under ``quarantine_path``.
+    Clean rows are appended under ``table_path`` (registered as ``table``,
+    partitioned by ``record_bucket``), quarantined lines under
+    ``quarantine_path``.
     """
     spark = lines.sparkSession
-    _ensure_folder(spark, table_path, TRACK_SCHEMA)
+    _ensure_folder(spark, table_path, STORED_SCHEMA, ["record_bucket"])
     _ensure_folder(spark, quarantine_path, EXPORT_LINE_SCHEMA)
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=table_path, source="parquet")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_SCHEMA.fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (record_bucket) "
+                  f"LOCATION '{table_path}'")
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         classified = hist.classify_lines(batch)
-        stored = batch.sparkSession.read.schema(TRACK_SCHEMA).parquet(table_path)
-        fresh = new_records(hist.parsed_records(classified), stored)
-        fresh.write.mode("append").parquet(table_path)
+        records = _write_once(
+            hist.parsed_records(classified).dropDuplicates().withColumn("record_bucket", record_bucket()),
+            "export_batches")
+        touched = [r[0] for r in records.select("record_bucket").distinct().collect()]
+        stored = session.read.schema(STORED_SCHEMA).parquet(table_path).where(
+            F.col("record_bucket").isin(touched))
+        fresh = new_records(records, stored, keys=["record_bucket"])
+        fresh.repartition("record_bucket").write.mode("append").partitionBy("record_bucket").parquet(table_path)
         q = hist.quarantined_lines(classified)
-        known_q = batch.sparkSession.read.parquet(quarantine_path).select("line_id")
+        known_q = session.read.schema(EXPORT_LINE_SCHEMA).parquet(quarantine_path).select("line_id")
         q.join(known_q, "line_id", "left_anti").write.mode("append").parquet(quarantine_path)
-        batch.sparkSession.catalog.refreshTable(table)
+        session.catalog.recoverPartitions(table)
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
