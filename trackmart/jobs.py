@@ -454,6 +454,9 @@ def _live_refresh(spark: SparkSession, data_dir: str, table: str, genre_table: s
     from trackmart.streaming.snapshots import refresh_live_snapshots
 
     run = new_run_dir(spark, "stream_live")
+    # a fresh checkpoint starts from empty tables: forget entries left by an earlier run
+    for name in (table, f"{table}_published", f"{table}_published_next", f"{table}_by_playlist", genre_table):
+        drop_external_table(spark, name)
     manifests = _stream(spark, data_dir, "snapshot_manifests", MANIFEST_SCHEMA)
     query = refresh_live_snapshots(
         manifests,

@@ -68,6 +68,9 @@ def refresh_live_snapshots(
 ) -> StreamingQuery:
     """Start the refresh; returns the running query.
 
+    The stored tables belong to the checkpoint: a new checkpoint must start
+    with new (or dropped) tables, and a restart reuses both.
+
     ``manifests`` is a streaming DataFrame of manifests.  ``pages``,
     ``artists`` and ``albums`` are functions returning the current landed
     pages and lookups, read afresh for every trigger.  ``derived`` maps
