@@ -96,14 +96,19 @@ def write_parquet(df: DataFrame, path: str, rebase: str = "CORRECTED") -> None:
                 spark.conf.set(k, v)
 
 
-def load_parquet(spark: SparkSession, path: str, table: str, partitioned: bool = False) -> DataFrame:
+def load_parquet(spark: SparkSession, path: str, table: str, partitioned: bool = False,
+                 schema: T.StructType | None = None) -> DataFrame:
     """Point a table at the Parquet files under ``path``, replacing its previous version.
 
     The files are not copied; the catalog entry is swapped.  For a folder
-    written with ``partitionBy`` the partitions are registered too.
+    written with ``partitionBy`` the partitions are registered too.  A known
+    ``schema`` saves reading it back from the files.
     """
     _drop_external(spark, table)
-    spark.catalog.createTable(table, path=path, source="parquet")
+    if schema is None or partitioned:
+        spark.catalog.createTable(table, path=path, source="parquet")
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
     if partitioned:
         spark.catalog.recoverPartitions(table)
     return spark.table(table)
@@ -124,7 +129,7 @@ def materialize(df: DataFrame, table: str, partition_by=None) -> DataFrame:
     else:
         writer = df.write.mode("errorifexists")
     writer.parquet(path)
-    return load_parquet(spark, path, table, partitioned=bool(partition_by)).select(*df.columns)
+    return load_parquet(spark, path, table, partitioned=bool(partition_by), schema=df.schema).select(*df.columns)
 
 
 def drop_external_table(spark: SparkSession, table: str) -> None:
