@@ -41,3 +41,9 @@ def test_filter_and_columns_reach_the_scan(stored):
 def test_genre_summary_aggregates_before_the_shuffle(stored):
     plan = _plan(marts.genre_summary(stored))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_top_k_per_group_limits_before_the_shuffle(stored):
+    from trackmart.plans import reports
+    plan = _plan(reports.top_tracks_by_genre(stored))
+    assert plan.count("WindowGroupLimit") == 2
