@@ -144,3 +144,11 @@ def test_doubling_input(feeds):
     once = {tuple(r)[:6]: r.track_count for r in marts.artist_label_tracks(tracks).collect()}
     twice = {tuple(r)[:6]: r.track_count for r in marts.artist_label_tracks(doubled).collect()}
     assert twice == {k: 2 * v for k, v in once.items()}
+
+
+def test_top_labels_break_ties_by_name(spark):
+    # 25 labels made up for the test, all with two rows: the first 20 by name win
+    rows = [_row(track_uri=f"t{i}", label=f"L{i:02d}", popularity=i) for i in range(25) for _ in range(2)]
+    tracks = spark.createDataFrame(rows, TRACK_SCHEMA)
+    got = [r.label for r in marts.top_labels(tracks).collect()]
+    assert got == [f"L{i:02d}" for i in range(20)]

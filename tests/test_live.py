@@ -91,3 +91,11 @@ def test_reach_and_trend(inputs):
     assert reach == {"track:A": (1, 1), "track:C": (1, 1), "track:D": (1, 1)}
     trend = {r.track_uri: tuple(r)[1:] for r in pl.snapshot_popularity_trend(h, pages).collect()}
     assert trend["track:A"] == (2, 50, 50, 50, 50)
+
+
+def test_live_rows_do_not_depend_on_partitioning(inputs):
+    pages, manifests, artists, albums = inputs
+    once = sorted(map(repr, lv.ingest_live(pages, manifests, artists, albums).collect()))
+    spread = sorted(map(repr, lv.ingest_live(pages.repartition(7), manifests.repartition(3),
+                                             artists.repartition(2), albums).collect()))
+    assert once == spread
