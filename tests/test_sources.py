@@ -88,3 +88,17 @@ def test_build_marts_rerun_is_identical(spark, data_root):
     jobs.build_marts(spark, d, database=None)
     for t, rows in first.items():
         assert rows_of(spark.table(t)) == rows
+
+
+def test_playlist_pages_from_json_lines(spark, scratch):
+    from tests import livedata
+    from trackmart.schemas import PAGE_SCHEMA
+    pages = spark.createDataFrame(livedata.PAGES, PAGE_SCHEMA)
+    pages.write.mode("errorifexists").json(f"{scratch}/pages")
+    back = files.read_playlist_pages(spark, f"{scratch}/pages")
+    assert back.schema == PAGE_SCHEMA
+    items = files.page_items(back)
+    # an empty page adds nothing; a null track stays an item until the feed drops it
+    assert items.count() == sum(len(p[5]) for p in livedata.PAGES)
+    assert rows_of(items.select("page_id", "item_pos", "item.track.uri")) == \
+        rows_of(files.page_items(pages).select("page_id", "item_pos", "item.track.uri"))
