@@ -63,16 +63,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     Positions are 1-based; 0 means the header lacks that name.
     """
-    header = F.col("header")
-    names = csv_fields(header)
-    return lines.where(F.col("line_no") == 1).select(
-        "source_file",
-        F.col("value").alias("header"),
-        F.size(names).alias("header_fields"),
-        *[F.array_position(names, src).cast("int").alias(f"pos_{dst}")
+    named = lines.where(F.col("line_no") == 1).select(
+        "source_file", F.col("value").alias("header"), csv_fields("value").alias("names"))
+    return named.select(
+        "source_file", "header", F.size("names").alias("header_fields"),
+        *[F.array_position("names", src).cast("int").alias(f"pos_{dst}")
           for src, dst in EXPORT_HEADER_TO_COLUMN.items()],
-    ).select("source_file", "header", "header_fields",
-             *[f"pos_{dst}" for dst in EXPORT_HEADER_TO_COLUMN.values()])
+    )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
