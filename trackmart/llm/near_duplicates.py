@@ -8,13 +8,15 @@ estimates the similarity and drops hopeless pairs; the others are confirmed on
 their full sets.
 
 Within a band's bucket, all members are first compared with one leader, which
-takes few comparisons even for thousands of copies.  Only members that still
-belong to different groups afterwards are compared with each other.
+takes few comparisons even for thousands of copies.  Those left outside the
+bucket's largest group meet one more of its members, and what is still apart
+then is compared in full, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,8 +34,8 @@ BASE, RATE = 1.001, 20.0
 MARGIN = 0.27
 #: Members that one task compares with a leader.
 MEMBERS = 500
-#: Comparisons between groups, per document, above which another leader is tried first.
-SPARSE = 4
+#: Members on each side of a block of full comparisons.
+BLOCK = 250
 _SALTS = shingles.mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 
 
@@ -102,6 +104,62 @@ def _confirm(percent: int):
     return confirm
 
 
+def _alike(percent: int):
+    """Rows (main, set) of each block that may be similar enough to one on the block's other side."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in chain(batches, [None]):
+            rows = pd.concat([x for x in (rest, batch) if x is not None], ignore_index=True)
+            if not len(rows):
+                continue
+            block = pd.factorize(rows.main)[0], rows.outer.to_numpy(), rows.inner.to_numpy()
+            starts = np.flatnonzero(np.append(True, np.any([x[1:] != x[:-1] for x in block], 0)))
+            done = len(rows) if batch is None else starts[-1]  # the last block may go on in the next batch
+            rest = rows.iloc[done:]
+            if not done:
+                continue
+            label, outsider, n = pd.factorize(rows.label)[0], rows.outsider.to_numpy(), rows.n_shingles.to_numpy(float)
+            values = np.frombuffer(b"".join(rows.registers), "<u2").reshape(-1, REGISTERS)
+            left, right, size = [], [], 0
+            starts = np.append(starts[starts < done], done)
+            for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                x, y = (start + np.flatnonzero(outsider[start:end] == side) for side in (True, False))
+                i, j = np.repeat(x, len(y)), np.tile(y, len(x))
+                near = (label[i] != label[j]) & (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j]))
+                left.append(i[near])
+                right.append(j[near])
+                size += len(left[-1])
+                if size > BLOCK * BLOCK or end == done:
+                    i, j = np.concatenate(left), np.concatenate(right)
+                    if len(i):
+                        near = similarity(values[i], values[j], n[i], n[j]) >= percent / 100 - MARGIN
+                        yield rows.loc[np.union1d(i[near], j[near]), ["main", "set"]]
+                    left, right, size = [], [], 0
+    return find
+
+
+def _linked(percent: int):
+    """One link (a, b) of each outsider in a block to every group that it is similar enough to."""
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = rows.text.tolist()
+        sets = [s for a, b in pretokens.slices(texts) for s in shingles.sets(texts[a:b])]
+        left, right = np.flatnonzero(rows.outsider), np.flatnonzero(~rows.outsider)
+        if not len(left) or not len(right):
+            return pd.DataFrame(columns=["a", "b"])
+        shared = np.intersect1d(np.concatenate([sets[i] for i in left]), np.concatenate([sets[i] for i in right]))
+        common = np.zeros((len(left), len(right)), np.float32)
+        for at in range(0, len(shared), 8192):  # intersections as products of 0-1 matrices, some shingles at a time
+            part = shared[at:at + 8192]
+            x, y = (np.stack([np.isin(part, sets[i], assume_unique=True) for i in side]).astype(np.float32) for side in (left, right))
+            common += x @ y.T
+        n, label, names = np.array([len(s) for s in sets]), rows.label.to_numpy(), rows.set.to_numpy()
+        near = 100 * common >= percent * (n[left][:, None] + n[right] - common)
+        links = pd.DataFrame([(names[left[i]], names[right[j]], label[right[j]]) for i, j in zip(*np.nonzero(near))
+                              if label[left[i]] != label[right[j]]], columns=["a", "b", "label"])
+        return links.drop_duplicates(["a", "label"])[["a", "b"]]
+    return find
+
+
 class _Run:
     """One search; its tables lie in a new folder below ``spark.checkpoint.dir``."""
 
@@ -144,6 +202,26 @@ class _Run:
             if nxt.where("label != old").isEmpty():
                 return labels
 
+    def apart(self, members: DataFrame, labels: DataFrame) -> DataFrame:
+        """The members (bucket, set, label) of buckets with several groups, beside the largest one."""
+        now = members.select("bucket", "set").join(labels, "set", "left").select("bucket", "set", F.coalesce("label", "set").alias("label"))
+        largest = now.groupBy("bucket", "label").count().groupBy("bucket").agg(
+            F.max_by("label", "count").alias("main"), F.count("label").alias("labels")).where("labels > 1").drop("labels")
+        return self.stored(now.join(largest, "bucket"))
+
+    def blocks(self, members: DataFrame, *columns: str) -> DataFrame:
+        """Each largest group's outsiders, in blocks against all that shares a bucket with the group."""
+        sizes = members.groupBy("main").agg(*(F.ceil(F.count(x) / BLOCK).cast("int").alias(name) for name, x in (
+            ("outers", F.when(F.col("label") != F.col("main"), 1)), ("inners", F.lit(1)))))
+        m = members.join(sizes.where("outers > 0"), "main").withColumn("hash", F.xxhash64("set"))
+        sides = []
+        for outsider, own, other in ((True, "outer", "inner"), (False, "inner", "outer")):
+            side = m.where("label != main") if outsider else m
+            sides.append(side.withColumn(own, F.pmod("hash", f"{own}s").cast("int")).withColumn(
+                other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).select(
+                "main", "outer", "inner", F.lit(outsider).alias("outsider"), "set", "label", *columns))
+        return sides[0].union(sides[1])
+
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id and kept.
@@ -168,24 +246,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                        .select("set", "text").dropDuplicates(["set"]))
 
     links = run.links(members.where("set != leader").select(F.col("leader").alias("a"), F.col("set").alias("b")), nodes, texts)
-    total, turn = nodes.count(), 0
-    while True:
-        labels = run.groups(links)
-        now = members.select("bucket", "set").join(labels, "set", "left").select("bucket", "set", F.coalesce("label", "set").alias("label"))
-        counts = now.groupBy("bucket", "label").count().groupBy("bucket").agg(
-            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("inside"), F.count("label").alias("labels")).where("labels > 1")
-        mixed = run.stored(now.join(counts, "bucket").select("bucket", "set", "label"))
-        open_pairs = counts.agg(F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2)).first()[0] or 0
-        if open_pairs <= SPARSE * total:
-            break
-        turn += 1
-        lead = mixed.groupBy("bucket").agg(F.min_by(F.struct("set", "label"), F.xxhash64("set", F.lit(turn))).alias("lead"))
-        more = run.links(mixed.join(lead, "bucket").where("label != lead.label").select(F.col("lead.set").alias("a"), F.col("set").alias("b")), nodes, texts)
-        if more.isEmpty():
-            break
-        links = run.stored(links.union(more))
-    a, b = mixed.toDF("bucket", "a", "la"), mixed.toDF("bucket", "b", "lb")
-    last = run.links(a.join(b, "bucket").where("a < b and la != lb").select("a", "b"), nodes, texts)
+    labels = run.groups(links)
+    members = run.apart(members, labels)
+    lead = members.where("label = main").groupBy("bucket").agg(F.min_by("set", F.xxhash64("set", "bucket")).alias("a"))
+    links = run.stored(links.union(run.links(members.where("label != main").join(lead, "bucket").select("a", F.col("set").alias("b")), nodes, texts)))
+    labels = run.groups(links)
+
+    members = run.stored(run.apart(members, labels).select("main", "set", "label").distinct())
+    key = ["main", "outer", "inner"]
+    near = run.blocks(members.join(nodes.select("set", "registers", "n_shingles"), "set"), "registers", "n_shingles")
+    near = near.repartition(*key).sortWithinPartitions(*key).mapInPandas(_alike(percent), "main binary, set binary")
+    members = run.stored(members.join(near.distinct(), ["main", "set"]))
+    last = run.stored(run.blocks(members.join(texts, "set"), "text").groupBy(*key).applyInPandas(_linked(percent), "a binary, b binary"))
     if not last.isEmpty():
         labels = run.groups(links.union(last))
     grouped = nodes.select("set", "first_id").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
