@@ -10,14 +10,14 @@ from pyspark.sql import Column, functions as F
 # commas.  Possessive quantifiers keep the match linear on long lines.
 CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 # A whole line of such fields separated by commas (an empty line is one empty field).
-VALID_CSV_LINE = f"^{CSV_FIELD}(?:,{CSV_FIELD})*+$"
+VALID_CSV_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*+\z"
 # A double quote with a character other than a comma on both sides.
 STRAY_QUOTE = '(?<=[^,])"(?=[^,])'
 # Each field preceded by its separator; the line is given a leading comma so
 # that no match is empty.
-_FIELD_AFTER_COMMA = ',("(?:[^"]|"")*"|[^",]*)'
+_FIELD_AFTER_COMMA = ',("(?:[^"]++|"")*+"|[^",]*+)'
 # The same, capturing a quoted field's inside (group 1) or an unquoted field (group 2).
-_FIELD_PARTS = ',(?:"((?:[^"]|"")*)"|([^",]*))'
+_FIELD_PARTS = ',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 
 def _col(c) -> Column:
