@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, functions as F
 
@@ -13,6 +13,8 @@ from trackmart.plans.sketches import seeded_fraction
 
 HOLDOUT_FRACTION = 0.2
 HOLDOUT_SEED = 20240101
+# Hashed features for genres and labels together.
+TOKEN_FEATURES = 1024
 
 
 def popularity_features(tracks: DataFrame) -> DataFrame:
@@ -20,13 +22,12 @@ def popularity_features(tracks: DataFrame) -> DataFrame:
     return tracks.select(
         "track_uri",
         F.col("popularity").cast("double").alias("popularity"),
-        F.coalesce(F.filter(split_tokens("artist_genres"), lambda t: t != ""),
-                   F.array().cast("array<string>")).alias("genres"),
+        F.array_append(
+            F.coalesce(F.filter(split_tokens("artist_genres"), lambda t: t != ""), F.array().cast("array<string>")),
+            F.coalesce(F.concat(F.lit("label:"), "label"), F.lit("no label"))).alias("tokens"),
         F.coalesce(F.col("duration_min"), F.lit(-1.0)).alias("duration"),
         F.when(F.col("explicit"), 1.0).when(~F.col("explicit"), 0.0).otherwise(0.5).alias("explicit_f"),
         F.coalesce(year_of("release_date").cast("double"), F.lit(-1.0)).alias("year"),
-        F.when(F.col("label").isNull(), F.lit("none")).otherwise(F.concat(F.lit("label:"), F.col("label")))
-        .alias("label_s"),
     )
 
 
@@ -40,17 +41,14 @@ def split_holdout(tracks: DataFrame):
 def popularity_model(tracks: DataFrame, seed: int = 11) -> DataFrame:
     """Predict popularity of held-out rows with a random forest trained on the other rows.
 
-    Genres become a bag of words, labels a one-hot code; missing values get
-    their own code.  Trees are grown in parallel over the cluster.
+    All genres and the label are hashed into a fixed number of features, so the
+    model's width does not grow with the catalogue; missing values get their own code.  Trees are grown in parallel over the cluster.
     Predictions are clipped to [0, 100].
     """
     train, held = split_holdout(tracks)
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="genres", outputCol="genre_vec", minDF=5, vocabSize=512),
-        StringIndexer(inputCol="label_s", outputCol="label_idx", handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=["label_idx"], outputCols=["label_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["genre_vec", "label_vec", "duration", "explicit_f", "year"],
+        HashingTF(inputCol="tokens", outputCol="token_vec", numFeatures=TOKEN_FEATURES),
+        VectorAssembler(inputCols=["token_vec", "duration", "explicit_f", "year"],
                         outputCol="features"),
         RandomForestRegressor(featuresCol="features", labelCol="popularity", numTrees=50,
                               maxDepth=8, seed=seed),
