@@ -145,7 +145,8 @@ def build_marts(spark: SparkSession, data_dir: str, database: str | None = None)
 # ---------------------------------------------------------------- marts
 
 def _stored(spark, name, df):
-    return materialize(df, name)
+    """Store a mart and return it in its order, which the files alone do not keep."""
+    return materialize(df, name).orderBy(*marts.ORDERS[name]()) if name in marts.ORDERS else materialize(df, name)
 
 
 def popular_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,9 +354,8 @@ def playlist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_playlist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playlists and listings per track in the current snapshots."""
     pages, manifests, _, _ = _live_inputs(spark, data_dir)
-    bound = lv.manifest_bound(manifests)
     return pl.track_playlist_reach(history_rows(spark, data_dir),
-                                   lv.current_snapshots(pages, manifests, bound), bound)
+                                   lv.current_snapshots(pages, manifests))
 
 
 def snapshot_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,9 +444,10 @@ def genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema,
             files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of one input table as they appear in ``data_dir``."""
+    """A stream over the Parquet files of one input table, which is a file or a folder of part files."""
+    # Written as a pattern, the path may name either.
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def _live_refresh(spark: SparkSession, data_dir: str, table: str, genre_table: str) -> None:
@@ -492,7 +493,8 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, table: str = "histo
     run = new_run_dir(spark, "stream_exports")
     lines = _stream(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)
     drop_external_table(spark, table)
-    query = ingest_export_stream(lines, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint", table)
+    query = ingest_export_stream(lines, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint", table,
+                                 header_lines=lambda: _lines(spark, data_dir).where("line_no = 1"))
     query.awaitTermination()
     return stored_records(spark, f"{run}/table")
 
@@ -504,6 +506,7 @@ def stream_hourly_additions(spark: SparkSession, data_dir: str, table: str = "ho
 
     run = new_run_dir(spark, "stream_additions")
     pages = _stream(spark, data_dir, "playlist_pages", PAGE_SCHEMA)
+    drop_external_table(spark, table)
     hourly_additions_stream(pages, f"{run}/checkpoint", table).awaitTermination()
     return spark.table(table)
 

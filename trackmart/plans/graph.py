@@ -10,9 +10,10 @@ iterations to keep the lineage short and to survive lost executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window, functions as F
 
-from trackmart.plans.joins import lookup_join
 from trackmart.sources.storage import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 4
@@ -44,7 +45,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Per artist: the smallest artist name of its component, and the component size.
 
     Minimum-label propagation with shortcutting: each round a vertex takes
@@ -55,9 +56,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     """
     d = _checkpoint(directed_edges(edges).select("src", "dst").distinct())
     labels = _checkpoint(vertices(edges).select("v", F.col("v").alias("label")))
-    n = labels.count()
-    for step in range(1, max_iterations + 1):
-        offered = lookup_join(d, labels.withColumnRenamed("v", "src"), "src", "inner", rows=n).groupBy(
+    for step in count(1):
+        offered = d.join(labels.withColumnRenamed("v", "src"), "src").groupBy(
             F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
         nxt = labels.join(offered, "v", "left").select(
             "v", F.least("label", F.coalesce("offer", "label")).alias("label"))
@@ -75,8 +75,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
         F.col("v").alias("artist_name"), F.col("label").alias("component"), "size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
-             max_iterations: int = 400) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank; ranks sum to 1.
 
     r(v) = (1 - d) / N + d * sum over neighbours u of r(u) * w(u, v) / W(u).
@@ -96,8 +95,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     ranks = _checkpoint(vs.select("v", F.lit(1.0 / n).alias("rank")))
     saved, since = ranks, 0
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
-        ranks = lookup_join(links, ranks.withColumnRenamed("v", "src"), "src", "inner", rows=n).groupBy(
+    while True:
+        ranks = links.join(ranks.withColumnRenamed("v", "src"), "src").groupBy(
             F.col("dst").alias("v")).agg(
             (F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("share"))).alias("rank"))
         since += 1
@@ -111,13 +110,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     return ranks.select(F.col("v").alias("artist_name"), "rank")
 
 
-def hops_from(edges: DataFrame, source: str, max_iterations: int = 10_000) -> DataFrame:
+def hops_from(edges: DataFrame, source: str) -> DataFrame:
     """Breadth-first distance in edges from ``source`` to every reachable artist."""
     spark = edges.sparkSession
     d = _checkpoint(directed_edges(edges).select("src", "dst").distinct())
     visited = spark.createDataFrame([(source, 0)], "v string, hops int")
     frontier = visited.select("v")
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         reached = d.join(frontier.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v")).distinct()
         new = _checkpoint(reached.join(visited, "v", "left_anti"))
         if new.limit(1).count() == 0:
@@ -127,7 +126,7 @@ def hops_from(edges: DataFrame, source: str, max_iterations: int = 10_000) -> Da
     return visited.select(F.col("v").alias("artist_name"), "hops")
 
 
-def core_numbers(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def core_numbers(edges: DataFrame) -> DataFrame:
     """k-core number of every artist (edge weights ignored).
 
     Starts from each vertex's degree and repeatedly lowers it to the h-index
@@ -137,9 +136,8 @@ def core_numbers(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """
     d = _checkpoint(directed_edges(edges).select("src", "dst").distinct())
     core = _checkpoint(d.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).cast("int").alias("core")))
-    n = core.count()
-    for step in range(1, max_iterations + 1):
-        seen = lookup_join(d, core.withColumnRenamed("v", "dst"), "dst", "inner", rows=n).groupBy(
+    for step in count(1):
+        seen = d.join(core.withColumnRenamed("v", "dst"), "dst").groupBy(
             "src", "core").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("src").orderBy(F.col("core").desc()).rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
@@ -155,7 +153,7 @@ def core_numbers(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     return core.select(F.col("v").alias("artist_name"), "core")
 
 
-def propagate_genres(edges: DataFrame, known: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def propagate_genres(edges: DataFrame, known: DataFrame) -> DataFrame:
     """Give artists without genres one genre from their collaborators, round by round.
 
     ``known`` has (artist_name, genre) for artists whose genres are known.
@@ -171,7 +169,7 @@ def propagate_genres(edges: DataFrame, known: DataFrame, max_iterations: int = 1
     all_known = labelled.select("v").distinct()
     assigned = spark.createDataFrame([], "v string, genre string, round int, score double")
     frontier = labelled
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         votes = d.join(frontier.withColumnRenamed("v", "src"), "src").groupBy(
             F.col("dst").alias("v"), "genre").agg(F.sum("weight").alias("score"))
         votes = votes.join(all_known, "v", "left_anti").join(assigned.select("v"), "v", "left_anti")

@@ -30,28 +30,12 @@ from trackmart.functions.values import (
     parse_timestamp,
     strict_bool,
 )
-from trackmart.plans.joins import lookup_join
 from trackmart.schemas import EXPORT_HEADER_TO_COLUMN, TRACK_COLUMNS, TYPED_EXPORT_COLUMNS
 
 HEADER = "header"
 QUARANTINED = "quarantined"
 PARSED = "parsed"
 
-# Most files an export is split into before the header positions stop being broadcast.
-MAX_BROADCAST_FILES = 1_000_000
-
-
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the scan yields fewer splits than cores.
-
-    Parsing is CPU-bound per line; a large export already arrives in many
-    splits and is left as it is.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
 
 def repaired_lines(lines: DataFrame) -> DataFrame:
     """Every line with its quote-repaired text: columns line_id, value."""
@@ -72,15 +56,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """Classify lines and split parsed ones into raw string fields.
 
     Columns: line_id, source_file, line_no, value (raw), status, and for every
     canonical column its raw field text (empty fields NULL, spaces not yet
-    stripped; NULL unless the line parsed).
+    stripped; NULL unless the line parsed).  ``header_lines`` is where the files'
+    first lines are found, if ``lines`` may lack them.
     """
-    headers = file_headers(lines.select("source_file", "line_no", "value"))
-    with_header = lookup_join(spread(lines), headers, "source_file", "left", MAX_BROADCAST_FILES)
+    headers = file_headers((lines if header_lines is None else header_lines).select("source_file", "line_no", "value"))
+    with_header = lines.join(headers, "source_file", "left")
     repaired = with_header.select(
         "line_id", "source_file", "line_no", "value", "header", "header_fields",
         *[f"pos_{c}" for c in EXPORT_HEADER_TO_COLUMN.values()],

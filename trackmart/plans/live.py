@@ -13,43 +13,31 @@ from pyspark.sql import DataFrame, functions as F
 from trackmart.functions.records import format_copyrights, join_field
 from trackmart.functions.text import strip_spaces
 from trackmart.functions.values import complete_date, ms_to_minutes, parse_date, parse_timestamp
-from trackmart.plans.joins import lookup_join
 from trackmart.schemas import TRACK_COLUMNS
 from trackmart.sources.files import page_items
 
-# Largest number of snapshots or playlists whose keys are broadcast to filter pages.
-MAX_BROADCAST_KEYS = 5_000_000
-
 
 def complete_snapshot_ids(manifests: DataFrame) -> DataFrame:
     """Snapshot ids named by at least one manifest (repeats collapse)."""
     return manifests.select("snapshot_id").distinct()
 
 
-def manifest_bound(manifests: DataFrame) -> int:
-    """Manifest rows: an upper bound on complete and on chosen snapshots.
-
-    Counting a stored table is answered from file metadata, so the bound is
-    cheap and is known before any page is read.
-    """
-    return manifests.count()
-
-
-def complete_items(pages: DataFrame, manifests: DataFrame, bound: int | None = None) -> DataFrame:
+def complete_items(pages: DataFrame, manifests: DataFrame) -> DataFrame:
     """Items with a non-NULL track on every page row of a complete snapshot."""
-    bound = manifest_bound(manifests) if bound is None else bound
-    pages = lookup_join(pages, complete_snapshot_ids(manifests), "snapshot_id", "left_semi",
-                        MAX_BROADCAST_KEYS, rows=bound)
+    pages = pages.join(complete_snapshot_ids(manifests), "snapshot_id", "left_semi")
     return page_items(pages).where(F.col("item.track").isNotNull())
 
 
-def current_snapshots(pages: DataFrame, manifests: DataFrame, bound: int | None = None) -> DataFrame:
+def tracked_pages(pages: DataFrame) -> DataFrame:
+    """Pages with at least one item that has a track."""
+    return pages.where(F.exists("items", lambda i: i["track"].isNotNull()))
+
+
+def current_snapshots(pages: DataFrame, manifests: DataFrame) -> DataFrame:
     """Per playlist, the highest complete snapshot id that holds a track."""
-    return (
-        complete_items(pages.select("snapshot_id", "playlist_id", "page_id", "page_no",
-                                    "fetched_at", "items"), manifests, bound)
-        .groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
-    )
+    return (tracked_pages(pages).select("snapshot_id", "playlist_id")
+            .join(complete_snapshot_ids(manifests), "snapshot_id", "left_semi")
+            .groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id")))
 
 
 def flatten_items(items: DataFrame, keep=()) -> DataFrame:
@@ -93,13 +81,12 @@ def artist_genre_sets(flat: DataFrame, artists: DataFrame) -> DataFrame:
     in many snapshots is looked up once.  Artists missing from the profiles
     add nothing.
     """
-    bound = artists.count()
     profiles = artists.select("artist_id", "genres").dropDuplicates(["artist_id"])
     credits = (
         flat.select("artist_ids").where(F.col("artist_ids").isNotNull()).distinct()
         .select("artist_ids", F.explode(F.array_distinct("artist_ids")).alias("artist_id"))
     )
-    found = lookup_join(credits, profiles, "artist_id", "inner", rows=bound)
+    found = credits.join(profiles, "artist_id")
     return found.groupBy("artist_ids").agg(
         F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("genres")))), ", ")
         .alias("artist_genres")
@@ -116,16 +103,14 @@ def enrich(flat: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
     """Add artist_genres ('' when no credited artist has genres), label and copyrights."""
     with_genres = flat.join(artist_genre_sets(flat, artists), "artist_ids", "left").withColumn(
         "artist_genres", F.coalesce("artist_genres", F.lit("")))
-    return lookup_join(with_genres, album_lookup(albums), "album_id", "left", rows=albums.count())
+    return with_genres.join(album_lookup(albums), "album_id", "left")
 
 
 def ingest_live(pages: DataFrame, manifests: DataFrame, artists: DataFrame,
                 albums: DataFrame) -> DataFrame:
     """The live track table: each playlist's newest counted snapshot, distinct records."""
-    bound = manifest_bound(manifests)
-    chosen = current_snapshots(pages, manifests, bound)
-    current = lookup_join(pages, chosen, ["playlist_id", "snapshot_id"], "left_semi",
-                          MAX_BROADCAST_KEYS, rows=bound)
+    chosen = current_snapshots(pages, manifests)
+    current = pages.join(chosen, ["playlist_id", "snapshot_id"], "left_semi")
     items = page_items(current).where(F.col("item.track").isNotNull())
     return enrich(flatten_items(items), artists, albums).select(*TRACK_COLUMNS).dropDuplicates()
 

@@ -21,6 +21,17 @@ from trackmart.operators.sets import union_all
 from trackmart.schemas import TRACK_COLUMNS
 
 
+#: How the sorted marts are ordered.
+ORDERS = {
+    "genre_artist_popularity": lambda: [F.col("genre").asc(), F.col("genre_popularity").desc()],
+    "genre_summary": lambda: [F.col("total_tracks").desc(), F.col("genre").asc()],
+    "genre_by_year": lambda: [F.col("release_year").asc(), F.col("total_tracks").desc(), F.col("genre").asc()],
+    "tracks_by_year": lambda: [F.col("release_year").asc_nulls_first()],
+    "artist_popularity": lambda: [F.col("avg_popularity").desc(), F.col("artist_name").asc()],
+    "artist_label_tracks": lambda: [F.col("artist_name").asc(), F.col("release_date").desc()],
+}
+
+
 def combine_tracks(historic: DataFrame, live: DataFrame) -> DataFrame:
     """Both feeds in one table, matched by name; nothing is de-duplicated across feeds."""
     return union_all(historic.select(*TRACK_COLUMNS), live.select(*TRACK_COLUMNS))
@@ -63,14 +74,13 @@ def genre_artist_popularity(tracks: DataFrame) -> DataFrame:
         F.avg("popularity").alias("genre_popularity"),
         F.max("popularity").alias("track_popularity"),
     )
-    return sort_by(agg, F.col("genre").asc(), F.col("genre_popularity").desc())
+    return sort_by(agg, *ORDERS["genre_artist_popularity"]())
 
 
 def genre_summary(tracks: DataFrame) -> DataFrame:
     """Row count and mean popularity per genre token, blank genre included."""
     g = explode_list(tracks, "artist_genres", "genre", keep=["popularity"])
-    return sort_by(count_and_avg(g, ["genre"], "popularity"),
-                   F.col("total_tracks").desc(), F.col("genre").asc())
+    return sort_by(count_and_avg(g, ["genre"], "popularity"), *ORDERS["genre_summary"]())
 
 
 def genre_by_year(tracks: DataFrame) -> DataFrame:
@@ -78,14 +88,13 @@ def genre_by_year(tracks: DataFrame) -> DataFrame:
     dated = filter_not_null(tracks, "release_date").select(
         year_of("release_date").alias("release_year"), "artist_genres", "popularity")
     g = explode_list(dated, "artist_genres", "genre", keep=["release_year", "popularity"])
-    return sort_by(count_and_avg(g, ["release_year", "genre"], "popularity"),
-                   F.col("release_year").asc(), F.col("total_tracks").desc(), F.col("genre").asc())
+    return sort_by(count_and_avg(g, ["release_year", "genre"], "popularity"), *ORDERS["genre_by_year"]())
 
 
 def tracks_by_year(tracks: DataFrame) -> DataFrame:
     """Row count and mean popularity per release year; unknown years form one group."""
     y = tracks.select(year_of("release_date").alias("release_year"), "popularity")
-    return sort_by(count_and_avg(y, ["release_year"], "popularity"), F.col("release_year").asc_nulls_first())
+    return sort_by(count_and_avg(y, ["release_year"], "popularity"), *ORDERS["tracks_by_year"]())
 
 
 def top_labels(tracks: DataFrame, k: int = 20) -> DataFrame:
@@ -105,7 +114,7 @@ def artist_popularity(tracks: DataFrame) -> DataFrame:
         F.avg("popularity").alias("avg_popularity"),
         F.count_distinct("track_uri").alias("track_count"),
     )
-    return sort_by(agg, F.col("avg_popularity").desc(), F.col("artist_name").asc())
+    return sort_by(agg, *ORDERS["artist_popularity"]())
 
 
 def top_artists_by_tracks(tracks: DataFrame, k: int = 20) -> DataFrame:
@@ -145,7 +154,7 @@ def artist_label_tracks(tracks: DataFrame) -> DataFrame:
     )
     agg = occ.groupBy("artist_name", "label", "track_name", "track_uri", "release_date",
                       "collaboration_count").agg(F.count(F.lit(1)).alias("track_count"))
-    return sort_by(agg, F.col("artist_name").asc(), F.col("release_date").desc())
+    return sort_by(agg, *ORDERS["artist_label_tracks"]())
 
 
 # Names of the derived tables, in build order, and the feed each one reads.

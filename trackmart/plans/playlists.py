@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from trackmart.plans.joins import lookup_join
-from trackmart.plans.live import MAX_BROADCAST_KEYS, complete_items, complete_snapshot_ids
+from trackmart.plans.live import complete_items, complete_snapshot_ids
 
 
 def _landed_pages(pages: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def unresolved_artist_lookups(pages: DataFrame, manifests: DataFrame, artists: D
     credits = complete_items(pages, manifests).select(
         "snapshot_id", F.explode("item.track.artists.id").alias("artist_id"))
     known = artists.select("artist_id").distinct()
-    missing = lookup_join(credits, known, "artist_id", "left_anti", MAX_BROADCAST_KEYS, rows=artists.count())
+    missing = credits.join(known, "artist_id", "left_anti")
     return missing.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("snapshot_id").alias("snapshots"))
 
@@ -89,7 +88,7 @@ def unresolved_album_lookups(pages: DataFrame, manifests: DataFrame, albums: Dat
     refs = complete_items(pages, manifests).select(
         "snapshot_id", F.col("item.track.album.id").alias("album_id")).where(F.col("album_id").isNotNull())
     known = albums.select("album_id").distinct()
-    missing = lookup_join(refs, known, "album_id", "left_anti", MAX_BROADCAST_KEYS, rows=albums.count())
+    missing = refs.join(known, "album_id", "left_anti")
     return missing.groupBy("album_id").agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("snapshot_id").alias("snapshots"))
 
@@ -140,18 +139,10 @@ def playlist_churn(history: DataFrame, diff: DataFrame) -> DataFrame:
     )
 
 
-def track_playlist_reach(history: DataFrame, current: DataFrame, bound: int | None = None) -> DataFrame:
-    """Per track: playlists it currently appears in, and how many rows list it.
-
-    ``bound`` is a known upper bound on the rows of ``current`` (for example
-    the manifest count); without one the join is left to adaptive execution.
-    """
+def track_playlist_reach(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Per track: playlists it currently appears in, and how many rows list it."""
     keys = current.select("playlist_id", "snapshot_id")
-    if bound is None:
-        now = history.join(keys, ["playlist_id", "snapshot_id"], "left_semi")
-    else:
-        now = lookup_join(history, keys, ["playlist_id", "snapshot_id"], "left_semi",
-                          MAX_BROADCAST_KEYS, rows=bound)
+    now = history.join(keys, ["playlist_id", "snapshot_id"], "left_semi")
     return now.groupBy("track_uri").agg(
         F.count_distinct("playlist_id").alias("playlists"), F.count(F.lit(1)).alias("listings"))
 

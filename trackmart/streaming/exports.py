@@ -1,7 +1,7 @@
 """Ingest historic export files incrementally as they land.
 
-Each micro-batch holds whole files (a file source never splits a file
-across batches), so every file's header is in the same batch as its lines.
+An export file's lines may come in several micro-batches; their header is then
+looked up among the first lines of all files landed so far.
 A batch is classified, cleaned and quarantined exactly as the batch job
 does; its distinct records are anti-joined (NULL-safe, on all 18 columns)
 against the rows already stored and the rest appended.  A replayed batch or
@@ -15,6 +15,8 @@ whole table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -68,12 +70,14 @@ def ingest_export_stream(
     checkpoint: str,
     table: str = "historic",
     trigger: dict | None = None,
+    header_lines: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start the incremental ingest of a streaming DataFrame of export lines.
 
     Clean rows are appended under ``table_path`` (registered as ``table``,
     partitioned by ``record_bucket``), quarantined lines under
-    ``quarantine_path``.
+    ``quarantine_path``.  ``header_lines`` returns the first lines of all files
+    landed so far; it is needed if a file's lines may come in several batches.
     """
     spark = lines.sparkSession
     _ensure_folder(spark, table_path, STORED_SCHEMA, ["record_bucket"])
@@ -85,7 +89,7 @@ def ingest_export_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        classified = hist.classify_lines(batch)
+        classified = hist.classify_lines(batch, header_lines() if header_lines else None)
         records = _write_once(
             hist.parsed_records(classified).dropDuplicates().withColumn("record_bucket", record_bucket()),
             "export_batches")

@@ -2,10 +2,8 @@
 
 A manifest is written once its snapshot has fully landed, so the stream is
 of manifests rather than pages: a micro-batch can never see half a snapshot.
-Manifests are filtered to snapshots that hold at least one track (a
-stream-static semi join with the landed pages) and reduced to the highest
-snapshot id per playlist by a streaming aggregation whose state lives in the
-checkpoint.  Late manifests of older snapshots, repeated manifests and empty
+Every trigger reads the landed pages afresh, keeps the manifests of snapshots
+that hold a track and raises the stored highest snapshot id per playlist.  Late manifests of older snapshots, repeated manifests and empty
 snapshots therefore never change the published map.  After every trigger
 only playlists whose published snapshot changed are flattened and enriched
 again; the other playlists keep their stored rows.  Rows per playlist, the
@@ -26,24 +24,16 @@ from trackmart.schemas import TRACK_COLUMNS
 from trackmart.sources.files import materialize
 
 
-def tracked_snapshots(pages: DataFrame) -> DataFrame:
-    """Snapshot ids whose pages hold at least one item with a track."""
-    return (pages.select("snapshot_id", F.explode("items.track").alias("track"))
-            .where(F.col("track").isNotNull()).select("snapshot_id").distinct())
+def published_map(manifests: DataFrame, pages: DataFrame, published: DataFrame) -> DataFrame:
+    """Per playlist, the highest snapshot id that holds a track, among those announced now and before."""
+    tracked = lv.tracked_pages(pages).select("snapshot_id")
+    announced = manifests.join(tracked, "snapshot_id", "left_semi").select("playlist_id", "snapshot_id")
+    return announced.unionByName(published).groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
 
 
-def published_map(manifests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Streaming plan: per playlist, the highest announced snapshot id that holds a track."""
-    return (manifests.join(tracked_snapshots(pages), "snapshot_id", "left_semi")
-            .groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id")))
-
-
-def playlist_rows_for(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame,
-                      bound: int) -> DataFrame:
+def playlist_rows_for(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
     """Distinct canonical rows per playlist of the chosen (playlist_id, snapshot_id) snapshots."""
-    current = lv.lookup_join(pages, chosen.select("playlist_id", "snapshot_id"),
-                             ["playlist_id", "snapshot_id"], "left_semi", lv.MAX_BROADCAST_KEYS,
-                             rows=bound)
+    current = pages.join(chosen.select("playlist_id", "snapshot_id"), ["playlist_id", "snapshot_id"], "left_semi")
     items = lv.page_items(current).where(F.col("item.track").isNotNull())
     flat = lv.flatten_items(items, keep=["playlist_id"])
     return lv.enrich(flat, artists, albums).select("playlist_id", *TRACK_COLUMNS).dropDuplicates()
@@ -69,7 +59,8 @@ def refresh_live_snapshots(
     """Start the refresh; returns the running query.
 
     The stored tables belong to the checkpoint: a new checkpoint must start
-    with new (or dropped) tables, and a restart reuses both.
+    with new (or dropped) tables, and a restart reuses both.  A session that
+    has read ``table`` sees later versions after ``REFRESH TABLE``.
 
     ``manifests`` is a streaming DataFrame of manifests.  ``pages``,
     ``artists`` and ``albums`` are functions returning the current landed
@@ -78,19 +69,16 @@ def refresh_live_snapshots(
     publish.  ``trigger`` is passed to ``DataStreamWriter.trigger``, for
     example ``{"processingTime": "1 hour"}`` or ``{"availableNow": True}``.
     """
-    plan = published_map(manifests, pages())
-
     rows_table = f"{table}_by_playlist"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new_map = materialize(batch.select("playlist_id", "snapshot_id"), f"{published_table}_next")
-        old_map = _stored_or_empty(spark, published_table, new_map)
+        old_map = _stored_or_empty(spark, published_table, batch.select("playlist_id", "snapshot_id"))
+        new_map = materialize(published_map(batch, pages(), old_map), f"{published_table}_next")
         changed = new_map.join(old_map, ["playlist_id", "snapshot_id"], "left_anti")
-        n_changed = changed.count()
-        if n_changed == 0 and spark.catalog.tableExists(table):
+        if changed.isEmpty() and spark.catalog.tableExists(table):
             return
-        fresh = playlist_rows_for(changed, pages(), artists(), albums(), n_changed)
+        fresh = playlist_rows_for(changed, pages(), artists(), albums())
         old_rows = _stored_or_empty(spark, rows_table, fresh)
         kept = old_rows.join(changed.select("playlist_id"), "playlist_id", "left_anti")
         rows = materialize(kept.unionByName(fresh), rows_table)
@@ -99,6 +87,6 @@ def refresh_live_snapshots(
             materialize(fn(live), name)
         materialize(new_map, published_table)
 
-    writer = (plan.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (manifests.writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
