@@ -14,7 +14,7 @@ from trackmart.llm.words import WORD
 
 BITS = 128
 #: One long sums the votes on two bits, in its upper and its lower half; a text's votes stay below 2^31.
-_HALVES = F.lit(0x0000000100000001)
+_HALVES = 0x0000000100000001
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -28,7 +28,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
                          *(F.xxhash64("word", F.lit(n)).alias(f"hash{n}") for n in range(BITS // 64)))
     votes = words.groupBy(*keys).agg(
         F.sum("weight").alias("weight"),
-        *(F.sum(F.shiftrightunsigned(f"hash{n}", i).bitwiseAND(_HALVES) * F.col("weight")).alias(f"votes{n}_{i}")
+        *(F.sum(F.shiftrightunsigned(f"hash{n}", i).bitwiseAND(F.lit(_HALVES)) * F.col("weight")).alias(f"votes{n}_{i}")
           for n in range(BITS // 64) for i in range(32)))
 
     def digits(vote) -> Column:
