@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from trackmart.llm import pretokens
 
-#: Pieces in the broadcast table; at some 30 bytes each it stays far below 1 MB.
+#: Strings whose pieces make up the broadcast table; at some 30 bytes each it stays far below 1 MB.
 TABLE_SIZE = 4096
-#: Pieces that the sketch tracks in each task.
+#: Strings that the sketch tracks in each task.
 SKETCH_SIZE = 16384
 #: Sketches that one task merges, at each of two levels.
 MERGE_GROUPS = 256
@@ -32,13 +32,13 @@ CACHE_SIZE = 400_000
 
 
 def frequent_pieces(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
-    """The most frequent pieces of all texts, by mergeable sketches of bounded size."""
-    pieces = docs.select(F.explode(F.regexp_extract_all("text", F.lit(pretokens.PATTERN), F.lit(0))).alias("piece"))
-    sketches = pieces.where(F.length("piece") < 32).groupBy(
-        (F.spark_partition_id() % MERGE_GROUPS).alias("part")).agg(
-        F.expr(f"approx_top_k_accumulate(piece, {SKETCH_SIZE})").alias("sketch"))
-    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {SKETCH_SIZE}), {size})").alias("top"))
-    return [x.item for x in top.first().top or []]
+    """Pieces of the most frequent space-separated strings, by mergeable sketches of bounded size over all texts."""
+    strings = docs.select(F.explode(F.split("text", " ")).alias("string")).where(F.length("string") < 32)
+    sketches = strings.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(string, {SKETCH_SIZE})").alias("sketch"))
+    # Grouped by a constant, partitions without rows take no part in the merge.
+    top = sketches.groupBy(F.lit("all").alias("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {SKETCH_SIZE}), {size})").alias("top")).first()
+    return sorted({piece for x in (top.top if top else ()) for piece in pretokens.split(" " + x.item)})
 
 
 @lru_cache(maxsize=1)
