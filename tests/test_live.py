@@ -99,3 +99,17 @@ def test_live_rows_do_not_depend_on_partitioning(inputs):
     spread = sorted(map(repr, lv.ingest_live(pages.repartition(7), manifests.repartition(3),
                                              artists.repartition(2), albums).collect()))
     assert once == spread
+
+
+def test_membership_history(spark):
+    # Pages made up for the test: A leaves and returns, snapshot 4 is empty, 5 has no manifest.
+    hour = datetime.timedelta(hours=1)
+    listed = {1: [livedata.A, livedata.B], 2: [livedata.B, livedata.B], 3: [livedata.A, livedata.B], 4: [], 5: [livedata.C], 6: [livedata.A]}
+    pages = [(i, i, "P", 0, livedata.T0 + i * hour, [livedata.item(t) for t in tracks]) for i, tracks in listed.items()]
+    pages.append((9, 2, "P", 0, livedata.T0 + 9 * hour, pages[1][5]))
+    manifests = [(i, "P", 1, 1, livedata.T0) for i in (1, 2, 3, 4, 6, 6)]
+    found = pl.membership_history(spark.createDataFrame(pages, livedata.PAGE_SCHEMA), spark.createDataFrame(manifests, livedata.MANIFEST_SCHEMA))
+    at = {i: livedata.T0 + i * hour for i in range(10)}
+    assert sorted(tuple(r) for r in found.collect() if r.valid_to) == [
+        ("P", "track:A", 1, 1, at[1], at[2]), ("P", "track:B", 1, 3, at[1], at[6])]
+    assert [tuple(r) for r in found.where("valid_to is null").collect()] == [("P", "track:A", 3, 6, at[3], None)]

@@ -1,45 +1,39 @@
-"""The popularity model: one bounded prediction per held-out row, and it learns real signal."""
+"""The popularity model: one bounded prediction per row, and it learns real signal."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from trackmart.plans import learning as ml
 from trackmart.schemas import TRACK_COLUMNS, TRACK_SCHEMA
 
-
-def _tracks(spark, n=4000, seed=9):
-    """Rows whose popularity depends on genre, label and release year, plus noise (made up)."""
-    import datetime
-    rnd = random.Random(seed)
-    rows = []
-    for i in range(n):
-        genre = rnd.choice(["rock", "pop", "jazz", "folk"])
-        label = rnd.choice(["Red", "Blue", "Green"])
-        year = rnd.randint(1990, 2020)
-        pop = {"rock": 60, "pop": 70, "jazz": 30, "folk": 40}[genre] + {"Red": 10, "Blue": 0, "Green": -10}[label]
-        pop += (year - 2005) // 2 + rnd.randint(-8, 8)
-        rec = dict(track_uri=f"t{i}", artist_genres=genre, label=label, release_date=datetime.date(year, 1, 1),
-                   duration_min=rnd.uniform(2, 6), explicit=rnd.random() < 0.2,
-                   popularity=max(0, min(100, pop)))
-        rows.append(tuple(rec.get(c) for c in TRACK_COLUMNS))
-    return spark.createDataFrame(rows, TRACK_SCHEMA)
-
-
-def test_predictions_cover_held_out_rows(spark):
-    tracks = _tracks(spark)
-    train, held = ml.split_holdout(tracks)
-    pred = ml.popularity_model(tracks)
-    assert pred.count() == held.count()
-    assert pred.where((F.col("prediction") < 0) | (F.col("prediction") > 100)).count() == 0
-    assert abs(held.count() / tracks.count() - ml.HOLDOUT_FRACTION) < 0.03
-
-
-def test_model_beats_the_training_mean(spark):
-    tracks = _tracks(spark)
-    train, held = ml.split_holdout(tracks)
+FEED = ("track_uri string, popularity int, genres array<string>, duration_ms long, explicit boolean, "
+        "release_date string, label string")
+
+
+@pytest.fixture(scope="module")
+def feed(spark):
+    """Deliveries whose popularity depends on genre, label and year, with gaps (made up for the test)."""
+    rnd, rows = random.Random(9), []
+    for i in range(3000):
+        genre, label, year = rnd.choice(["rock", "pop", "jazz", "folk"]), rnd.choice(["Red", "Blue", ""]), rnd.randint(1990, 2020)
+        popularity = {"rock": 60, "pop": 70, "jazz": 30, "folk": 40}[genre] + 10 * (label == "Red") + (year - 2005) // 2 + rnd.randint(-8, 8)
+        rows.append((f"t{i // 2}", popularity if i % 10 else None, [genre], 200_000 if i % 7 else None, i % 5 == 0 if i % 11 else None,
+                     str(year) if i % 13 else None, label or (None if i % 3 else "")))
+    return ml.release_features(spark.createDataFrame(rows, FEED)).cache()
+
+
+def test_covers_held_out_rows_and_tracks_without_popularity(spark, feed):
+    known = dict(track_uri="a", popularity=5)
+    rows = [known, dict(track_uri="b", artist_genres="pop, rock", label="Red"), dict(track_uri=None), dict(track_uri="b")]
+    tracks = spark.createDataFrame([tuple(r.get(c) for c in TRACK_COLUMNS) for r in rows], TRACK_SCHEMA)
+    found = ml.popularity_model(feed, ml.track_features(tracks)).collect()
+    train, held = ml.split_holdout(feed)
+    expected = [(r.track_uri, r.popularity) for r in held.collect()] + [("b", None), (None, None), ("b", None)]
+    assert sorted(map(repr, expected)) == sorted(repr((r.track_uri, r.popularity)) for r in found)
+    assert all(0 <= r.prediction <= 100 for r in found)
+    assert not train.join(held, "track_uri", "left_semi").count()
     mean = train.agg(F.avg("popularity")).first()[0]
-    base = held.agg(F.avg(F.abs(F.col("popularity") - F.lit(mean)))).first()[0]
-    joined = ml.popularity_model(tracks).join(held.select("track_uri", "popularity"), "track_uri")
-    mae = joined.agg(F.avg(F.abs(F.col("popularity") - F.col("prediction")))).first()[0]
-    assert mae <= 0.9 * base
+    scored = [r for r in found if r.popularity is not None]
+    assert sum(abs(r.popularity - r.prediction) for r in scored) <= 0.9 * sum(abs(r.popularity - mean) for r in scored)

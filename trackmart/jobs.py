@@ -23,6 +23,7 @@ from trackmart.sources.files import (
     load_ndjson,
     load_parquet,
     materialize,
+    read_numbered_lines,
     write_lines,
     write_ndjson,
     write_parquet,
@@ -71,7 +72,19 @@ def ingest_historic_export(spark: SparkSession, data_dir: str, table: str = "his
     Quarantined lines are written beside the clean rows and loaded as
     ``<table>_quarantine``.
     """
-    classified = hist.classify_lines(_lines(spark, data_dir))
+    return _replace_historic(spark, _lines(spark, data_dir), table)
+
+
+def ingest_csv_files(spark: SparkSession, folder: str, table: str = "historic") -> DataFrame:
+    """Clean all CSV export files below a folder, each by its own header, and replace the table.
+
+    Lines that do not parse are loaded as ``<table>_quarantine``, with file and line number.
+    """
+    return _replace_historic(spark, read_numbered_lines(spark, folder), table)
+
+
+def _replace_historic(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    classified = hist.classify_lines(lines)
     run = new_run_dir(spark, "historic")
     write_parquet(hist.parsed_records(classified).dropDuplicates(), f"{run}/clean")
     write_parquet(hist.quarantined_lines(classified), f"{run}/quarantine")
@@ -126,6 +139,11 @@ def combine_tracks(spark: SparkSession, data_dir: str, table: str = "tracks") ->
     return materialize(tracks_rows(spark, data_dir), table)
 
 
+def build_track_master(spark: SparkSession, data_dir: str, table: str = "track_master") -> DataFrame:
+    """One current record per track, merged from both feeds, stored."""
+    return materialize(marts.track_master(historic_rows(spark, data_dir), live_rows(spark, data_dir)), table)
+
+
 def build_marts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild tracks and the thirteen derived tables; return the tracks rows.
 
@@ -351,6 +369,13 @@ def playlist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.playlist_churn(history, pl.playlist_snapshot_diff(history))
 
 
+def playlist_membership_history(spark: SparkSession, data_dir: str,
+                                table: str = "playlist_membership_history") -> DataFrame:
+    """The periods during which each track was on each playlist, stored."""
+    pages, manifests, _, _ = _live_inputs(spark, data_dir)
+    return materialize(pl.membership_history(pages, manifests), table)
+
+
 def track_playlist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playlists and listings per track in the current snapshots."""
     pages, manifests, _, _ = _live_inputs(spark, data_dir)
@@ -392,8 +417,9 @@ def sample_tracks_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out popularity predictions from genres, duration, explicit, year and label."""
-    return ml.popularity_model(tracks_rows(spark, data_dir))
+    """Popularity learned from the release feed, for its held-out rows and for tracks without one."""
+    return ml.popularity_model(ml.release_features(read_input(spark, data_dir, "release_feed")),
+                               ml.track_features(tracks_rows(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- collaboration graph

@@ -173,3 +173,23 @@ MART_MODELS = {
     "artist_collaborations": ("tracks", artist_collaborations),
     "artist_label_tracks": ("tracks", artist_label_tracks),
 }
+
+
+def track_master(historic: DataFrame, live: DataFrame) -> DataFrame:
+    """One current record per track URI, merged from every row of both feeds.
+
+    Each column is filled on its own from the rows that have a value for it:
+    live rows go before historic ones, then the latest added_at, then the
+    greatest value.  Rows without a URI are left out.
+    """
+    rows = live.withColumn("in_live", F.lit(True)).unionByName(historic.withColumn("in_live", F.lit(False)))
+    merged = [c for c in TRACK_COLUMNS if c not in ("track_uri", "added_by", "added_at")]
+    text = {name for name, kind in rows.dtypes if kind == "string"}
+
+    def best(c: str):
+        present = F.col(c) != "" if c in text else F.col(c).isNotNull()
+        return F.max(F.when(present, F.struct("in_live", "added_at", F.col(c).alias("value"))))["value"].alias(c)
+
+    return rows.where("track_uri != ''").groupBy("track_uri").agg(
+        *map(best, merged), F.min("added_at").alias("first_added"), F.max("added_at").alias("last_added"),
+        F.max("in_live").alias("in_live"))

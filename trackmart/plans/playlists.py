@@ -59,16 +59,14 @@ def late_manifests(manifests: DataFrame) -> DataFrame:
     the same playlist with a higher id was first announced at or before that
     time; newer_snapshot_id is the highest such id.
     """
-    first = manifests.groupBy("snapshot_id", "playlist_id").agg(F.min("written_at").alias("written_at"))
+    first = manifests.groupBy("playlist_id", "snapshot_id").agg(F.min("written_at").alias("written_at"))
     w = (Window.partitionBy("playlist_id").orderBy("written_at")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    seen = first.withColumn("newer_snapshot_id", F.max("snapshot_id").over(w))
-    late = seen.where(F.col("newer_snapshot_id") > F.col("snapshot_id"))
-    announced = first.select(F.col("snapshot_id").alias("newer_snapshot_id"),
-                             F.col("written_at").alias("newer_written_at"))
-    return late.join(announced, "newer_snapshot_id").select(
-        "snapshot_id", "playlist_id", "newer_snapshot_id",
-        F.floor((F.unix_micros("written_at") - F.unix_micros("newer_written_at")) / F.lit(1_000_000))
+    late = first.withColumn("newer", F.max(F.struct("snapshot_id", "written_at")).over(w)).where(
+        F.col("newer.snapshot_id") > F.col("snapshot_id"))
+    return late.select(
+        "snapshot_id", "playlist_id", F.col("newer.snapshot_id").alias("newer_snapshot_id"),
+        F.floor((F.unix_micros("written_at") - F.unix_micros("newer.written_at")) / F.lit(1_000_000))
         .cast("long").alias("delay_seconds"),
     )
 
@@ -164,3 +162,29 @@ def snapshot_popularity_trend(history: DataFrame, pages: DataFrame) -> DataFrame
         F.min("low").alias("min_popularity"),
         F.max("best").alias("max_popularity"),
     )
+
+
+def membership_history(pages: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The periods during which each track was on each playlist.
+
+    A stay is a longest unbroken run of a playlist's complete snapshots, in the
+    order of their ids, that list the track.  It lasts from the first fetch of
+    its first snapshot to that of the next snapshot after the run; valid_to is
+    NULL while the track is still listed.  Snapshots without any track count
+    as failed fetches and neither end nor begin a stay.
+    """
+    pages = pages.join(complete_snapshot_ids(manifests), "snapshot_id", "left_semi")
+    keys = ["playlist_id", "snapshot_id"]
+    snapshots = pages.groupBy(*keys).agg(
+        F.min("fetched_at").alias("at"),
+        F.max(F.exists("items", lambda i: i["track"].isNotNull())).alias("tracked")).where("tracked")
+    by_id = Window.partitionBy("playlist_id").orderBy("snapshot_id")
+    snapshots = snapshots.select(*keys, "at", F.row_number().over(by_id).alias("place"),
+                                 F.lead("at").over(by_id).alias("next_at"))
+    listed = pages.select(*keys, F.explode("items.track.uri").alias("track_uri")).where(
+        F.col("track_uri").isNotNull()).distinct()
+    place_in_stay = F.row_number().over(Window.partitionBy("playlist_id", "track_uri").orderBy("place"))
+    stays = listed.join(snapshots, keys).withColumn("stay", F.col("place") - place_in_stay)
+    return stays.groupBy("playlist_id", "track_uri", "stay").agg(
+        F.min("snapshot_id").alias("first_snapshot_id"), F.max("snapshot_id").alias("last_snapshot_id"),
+        F.min_by("at", "place").alias("valid_from"), F.max_by("next_at", "place").alias("valid_to")).drop("stay")

@@ -10,5 +10,5 @@ judged AS (
 )
 SELECT j.snapshot_id, j.playlist_id, j.newer_snapshot_id,
        CAST(floor((epoch_us(j.written_at) - epoch_us(n.written_at)) / 1000000.0) AS BIGINT) AS delay_seconds
-FROM judged j JOIN first n ON n.snapshot_id = j.newer_snapshot_id
+FROM judged j JOIN first n ON n.playlist_id = j.playlist_id AND n.snapshot_id = j.newer_snapshot_id
 WHERE j.newer_snapshot_id > j.snapshot_id

@@ -8,7 +8,7 @@ files and no job deletes data it did not write in the same run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from trackmart.functions.text import csv_fields, is_valid_csv_line, repair_quotes
@@ -21,6 +21,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all files below a folder: line_id, source_file, line_no (from 1) and value.
+
+    A line ends at LF, CR or CR LF.  Large files are read in splits by many
+    tasks: lines are counted per split, and a split's first line follows those
+    of the file's earlier splits.  The lines are stored once, so that both
+    steps see the same splits.
+    """
+    path = f"{new_run_dir(spark, 'numbered_lines')}/lines"
+    spark.read.option("recursiveFileLookup", True).text(folder).select(
+        "value", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id")).write.parquet(path)
+    lines = spark.read.schema("value string, source_file string, split long, line_id long").parquet(path)
+    splits = lines.groupBy("source_file", "split").agg(F.min("line_id").alias("first_id"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    return lines.join(splits, ["source_file", "split"]).select(
+        "line_id", "source_file", (F.col("before") + F.col("line_id") - F.col("first_id") + 1).alias("line_no"), "value")
+
+
 def write_lines(df: DataFrame, path: str, col: str = "value") -> None:
     """Overwrite a folder with one text line per row."""
     df.select(F.col(col).alias("value")).write.mode("overwrite").text(path)

@@ -8,6 +8,7 @@ INPUT_TABLES = (
     "snapshot_manifests",
     "artist_profiles",
     "album_details",
+    "release_feed",
 )
 
 
