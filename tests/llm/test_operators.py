@@ -122,6 +122,25 @@ def test_repeated_passages_equal_brute_force(docs):
         assert found[i].kept.encode() == b" ".join(x for k, x in enumerate(w) if k not in gone) and found[i].n_removed == len(gone)
 
 
+def test_a_common_phrase_in_new_surroundings_is_spread_over_buckets(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT", 50)
+    r, phrase = random.Random(4), " ".join(f"common{k}" for k in range(9))
+    ends = [[" ".join(f"w{r.randrange(10**6)}" for _ in range(12)) for _ in range(2)] for _ in range(400)]
+    rows = [(i, f"{a} {phrase} {b}") for i, (a, b) in enumerate(ends)] + [(400 + i, f"new {a} {phrase} other") for i, (a, _) in enumerate(ends[:20])]
+    d = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+
+    def largest(frequent):
+        batch = pd.DataFrame(rows, columns=["doc_id", "text"]).assign(text_hash=0)
+        sent = pd.concat(passages._send(10**6, frequent)(iter([batch]))).query("not known")
+        return sent.words.map(lambda x: len(passages._unpack(x).split(b"\n"))).groupby(sent.bucket).sum().max()
+
+    frequent = passages._frequent(d.select("text"))
+    assert largest(frequent[:0]) > 100 and largest(frequent) <= 50
+    found = results(passages.remove_repeats(d))
+    assert [found[i].n_removed for i in range(420)] == [0] * 400 + [21] * 20
+    assert {found[i].kept for i in range(400, 420)} == {"new other"}
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rows = [(i, (t or "").encode().lower().split()) for i, t in texts(docs) if i is not None]
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))} if w else set() for i, w in rows}
