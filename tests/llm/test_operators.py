@@ -93,6 +93,9 @@ def test_quality_counts_and_outliers(spark, docs):
     noisy = [(1000 + i, t.replace(" ", "%%% "), a, b) for i, t, a, b in plain[:20]]
     kept = results(quality.judge(spark.createDataFrame(plain + noisy, "doc_id long, text string, lang string, source string")))
     assert not any(kept[i].kept for i, *_ in noisy) and sum(kept[i].kept for i, *_ in plain) >= 298
+    few = [(2000, plain[0][1], "en", "t"), (2001, noisy[0][1], "en", "t")]  # a source too small to tell by itself what is odd
+    kept = results(quality.judge(spark.createDataFrame(plain + few, "doc_id long, text string, lang string, source string")))
+    assert kept[2000].kept and not kept[2001].kept
     assert quality.passing(docs).columns == docs.columns and quality.judge(docs.limit(0)).count() == 0
 
 
