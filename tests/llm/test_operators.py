@@ -177,6 +177,14 @@ def test_fingerprints_and_the_search_within_a_radius(spark, docs):
     assert near == {(a, b) for a in values for b in values if (a ^ b).bit_count() <= 3}
 
 
+def test_query_lists_the_fingerprints_within_the_radius(spark, data_root):
+    rows = queries.text_fingerprints(spark, os.path.join(data_root, "sf0.001")).collect()
+    values = {r.fingerprint for r in rows}
+    for r in rows:
+        near = sorted(v for v in values if v != r.fingerprint and (int(v, 16) ^ int(r.fingerprint, 16)).bit_count() <= 3)
+        assert r.matches == (near if r.doc_id is not None and r.doc_id % 20 == 0 else None)
+
+
 def test_mix_reaches_targets_and_repeats_whole_documents(docs):
     rows = pd.DataFrame([(r.row.source, r.size, r.source_size, r.target, r.copies) for r in mixing.mix(docs, words.COUNT).collect()],
                         columns=["source", "size", "source_size", "target", "copies"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from trackmart.llm.words import WORD
+from trackmart.sources.storage import new_run_dir
 
 BITS = 128
 #: One long sums the votes on two bits, in its upper and its lower half; a text's votes stay below 2^31.
@@ -69,6 +70,22 @@ def within_radius(queries: DataFrame, index: DataFrame, radius: int = 3) -> Data
             .where(distance("fingerprint", "found") <= radius).select("fingerprint", "found").distinct())
 
 
+def with_matches(found: DataFrame, every: int = 20, radius: int = 3) -> DataFrame:
+    """Add ``matches``: the other distinct fingerprints at most ``radius`` bits from the row's, sorted.
+
+    Only rows whose doc_id is divisible by ``every`` are looked up, among the
+    fingerprints of all rows; the others have null.
+    """
+    path = f"{new_run_dir(found.sparkSession, 'fingerprints')}/0"
+    found.write.parquet(path)
+    found = found.sparkSession.read.schema(found.schema).parquet(path)
+    asked = F.coalesce(F.col("doc_id") % every == 0, F.lit(False))
+    near = within_radius(found.where(asked), found, radius).where("fingerprint != found")
+    near = near.groupBy("fingerprint").agg(F.array_sort(F.collect_list("found")).alias("matches"))
+    matches = F.when(asked, F.coalesce("matches", F.array().cast("array<string>")))
+    return found.join(near, "fingerprint", "left").select(*found.columns, matches.alias("matches"))
+
+
 def _block(bounds: list[int]) -> Column:
     """The number of ``bounds`` below doc_id, looked up in two steps."""
     width = max(1, round(len(bounds) ** 0.5))

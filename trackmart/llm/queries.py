@@ -57,8 +57,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each text and of an edited one, and their likeness to it and its neighbour."""
-    return fingerprints.compare_neighbours(read_input(spark, data_dir, "documents"))
+    """Fingerprints of each text and of an edited one, their likeness to it and its neighbour, and close ones for a sample."""
+    return fingerprints.with_matches(fingerprints.compare_neighbours(read_input(spark, data_dir, "documents")))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
