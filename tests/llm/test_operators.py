@@ -62,9 +62,12 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs):
     with open(path, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
     library = tiktoken.Encoding("test", pat_str=pretokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for r in bpe.decode(bpe.encode(docs, path), path).collect():
+    very_long = docs.limit(1).selectExpr("cast(-1 as long) doc_id", "repeat('Ça va? 12ab ', 200000) text", "lang", "source", "size", "row")
+    once = bpe.round_trip(docs.unionByName(very_long), path)
+    for r in once.select("text", "coded.*").union(bpe.decode(bpe.encode(docs, path), path).select("text", "ids", "decoded")).collect():
         assert [int.from_bytes(r.ids[i:i + 4], "little") for i in range(0, len(r.ids), 4)] == library.encode_ordinary(r.text or "")
         assert r.decoded == (r.text or "").encode()
+    assert bpe.round_trip(docs.limit(0), path).count() == bpe.encode(docs.limit(0), path).count() == 0
 
 
 def test_language_is_learned_and_unknown_without_letters(spark):

@@ -1,7 +1,7 @@
 """Byte-level BPE by replaying the merges over all words of a batch at once.
 
-Texts are split into pieces, and each piece that a worker has not met yet joins
-the batch's word list.  The words stand one after another in one array of
+Texts are split into pieces, which a worker numbers as it first meets them.  The
+new ones of a slice of texts are its words; they stand one after another in one array of
 tokens.  An inverted index maps every mergeable token pair to the positions
 where it occurs; the merges are then applied in rank order, each to all its
 positions, and only the pairs with the two touched neighbours are indexed anew.
@@ -10,11 +10,12 @@ positions, and only the pairs with the two touched neighbours are indexed anew.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -22,14 +23,24 @@ from pyspark.sql import DataFrame, functions as F
 
 from trackmart.llm import pretokens
 
-#: Pieces that a worker keeps encoded before it starts anew.
-CACHE_SIZE = 400_000
+#: Bytes of encoded pieces, with what Python adds to each, that a worker keeps before it starts anew.
+CACHE_BYTES = 40_000_000
 #: Characters of text whose new pieces are encoded together.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
+#: Bytes of words whose merges are replayed at once.
+REPLAY_BYTES = 250_000
 #: Stands between words; no vocabulary of 16-bit ids has it.
 GAP = 0xFFFF
 
 
+class _Numbering(dict):
+    """Numbers keys from 0 as they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = n = len(self)
+        return n
+
+
 class Vocabulary:
     """Ranks of a byte-level vocabulary: token bytes by id, and the merges by pair of ids."""
 
@@ -47,7 +58,8 @@ class Vocabulary:
         self.pairs = np.array(sorted(merges) + [1 << 40])
         self.merged = np.array([merges.get(p, -1) for p in self.pairs.tolist()])
         self.first = np.array([self.rank[bytes([b])] for b in range(256)])
-        self.known: dict[str, bytes] = {}
+        self.number = _Numbering()
+        self.packed: list[bytes] = []  # ids of each numbered piece
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair of ids, or -1."""
@@ -96,17 +108,18 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, packed."""
-        known = self.known
+        number, packed = self.number, self.packed
         for a, b in pretokens.slices(texts, SLICE_CHARS):
-            pieces = [pretokens.split(t) for t in texts[a:b]]
-            new = list(set(chain.from_iterable(pieces)).difference(known))
-            if new:
-                if len(known) + len(new) > CACHE_SIZE:
-                    known.clear()
-                    new = list(set(chain.from_iterable(pieces)))
-                known.update(zip(new, self.replay([w.encode() for w in new])))
+            pieces = [array("i", map(number.__getitem__, pretokens.split(t))) for t in texts[a:b]]
+            new = [w.encode() for w in islice(number, len(packed), None)]
+            for i, j in pretokens.slices(new, REPLAY_BYTES):
+                packed += self.replay(new[i:j])
+            del new
             for p in pieces:
-                yield b"".join(map(known.__getitem__, p))
+                yield b"".join(map(packed.__getitem__, p))
+            if sum(map(len, packed)) + 220 * len(packed) > CACHE_BYTES:
+                number.clear()
+                packed.clear()
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -136,11 +149,31 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         v = vocabulary(ranks.value)
         for texts in batches:
-            yield pd.Series(list(v.encode(texts.tolist())), dtype=object)
+            for a, b in pretokens.slices(texts.array, SLICE_CHARS):  # returned slice by slice, to hold little at once
+                yield pd.Series(list(v.encode(texts.iloc[a:b].tolist())), dtype=object)
 
     return docs.withColumn(ids, encoded(F.coalesce(text, F.lit(""))))
 
 
+def round_trip(docs: DataFrame, ranks_file: str, text: str = "text", out: str = "coded") -> DataFrame:
+    """Add column ``coded``, a struct of ``ids`` as ``encode`` gives them and the bytes ``decoded`` from these.
+
+    One worker does both with one vocabulary, where ``encode`` and ``decode``
+    one after the other need a worker each.  Nulls are treated as in ``encode``.
+    """
+    ranks = _shared(docs, ranks_file)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        v = vocabulary(ranks.value)
+        for texts in batches:
+            for a, b in pretokens.slices(texts.array, SLICE_CHARS):
+                ids = list(v.encode(texts.iloc[a:b].tolist()))
+                yield pd.DataFrame({"ids": ids, "decoded": list(map(v.decode, ids))}, dtype=object)
+
+    return docs.withColumn(out, coded(F.coalesce(text, F.lit(""))))
+
+
 def decode(docs: DataFrame, ranks_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add column ``decoded``: the bytes for the packed ids; null stays null."""
     ranks = _shared(docs, ranks_file)

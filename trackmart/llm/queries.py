@@ -40,9 +40,9 @@ def count_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 def encode_and_decode(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Number of token ids of each text, with digests of the ids and of the bytes they decode to."""
     ranks = ranks_file or _vocabulary("byte_bpe_50k.tiktoken")
-    docs = bpe.decode(bpe.encode(read_input(spark, data_dir, "documents").select("doc_id", "text"), ranks), ranks)
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = bpe.round_trip(read_input(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return docs.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
