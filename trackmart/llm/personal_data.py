@@ -38,6 +38,24 @@ KINDS = {
 PLAIN = ("email", "ip", "card", "phone")
 #: Code points before a match in which a context word counts.
 CONTEXT = 40
+#: Numbers whose running totals are made one after another.
+BLOCK = 128
+
+
+def _before(values: str, total: str) -> str:
+    """Expression: for each of an array of integers, the total of those before it; ``total`` says how two add up.
+
+    Appending to an array copies it, so the totals are made in short blocks,
+    each from the total before it: a text with many matches takes time in
+    proportion to their number, not to its square.
+    """
+    def scan(numbers: str, first: str) -> str:
+        step = total.format("element_at(ts, -1)", "v")
+        return f"aggregate({numbers}, array({first}), (ts, v) -> array_append(ts, {step}), ts -> slice(ts, 1, size(ts) - 1))"
+
+    totals = f"transform(bs, b -> aggregate(slice(vs, b, {BLOCK}), 0, (t, v) -> {total.format('t', 'v')}))"
+    return f"""flatten(flatten(transform(array({values}), vs -> transform(array(sequence(1, size(vs), {BLOCK})), bs ->
+        flatten(zip_with(bs, {scan(totals, '0')}, (b, first) -> {scan(f'slice(vs, b, {BLOCK})', 'first')}))))))"""
 
 
 def _spans(text: str, kind: str, threshold: float) -> str:
@@ -46,14 +64,12 @@ def _spans(text: str, kind: str, threshold: float) -> str:
     score = f"if(lower(right(gap, {CONTEXT})) rlike '{words}', {near}D, {alone}D)"
     rank = list(KINDS).index(kind)
     least = 0.0 if kind in PLAIN else threshold
-    located = f"""aggregate(
-        zip_with(slice(split({text}, r'{pattern}', -1), 1, size(found_{kind})), found_{kind},
-                 (gap, found) -> named_struct('gap', gap, 'found', found)),
-        named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,rank:int,end:int,kind:string,score:double,found:string>>)),
-        (acc, x) -> named_struct('at', acc.at + length(x.gap) + length(x.found), 'spans', array_append(acc.spans,
-            named_struct('start', acc.at + length(x.gap), 'rank', {rank}, 'end', acc.at + length(x.gap) + length(x.found),
-                         'kind', '{kind}', 'score', {score.replace('gap', 'x.gap')}, 'found', x.found))),
-        acc -> acc.spans)"""
+    matches = f"""zip_with(slice(split({text}, r'{pattern}', -1), 1, size(found_{kind})), found_{kind},
+        (gap, found) -> named_struct('gap', gap, 'found', found))"""
+    ends = _before("transform(xs, x -> length(x.gap) + length(x.found))", "{} + {}")
+    located = f"""flatten(transform(array({matches}), xs -> zip_with(xs, {ends}, (x, at) -> named_struct(
+        'start', at + length(x.gap), 'rank', {rank}, 'end', at + length(x.gap) + length(x.found),
+        'kind', '{kind}', 'score', {score.replace('gap', 'x.gap')}, 'found', x.found))))"""
     return (f"if(size(found_{kind}) > 0, transform(filter({located}, s -> s.score >= {least} and ({test.replace('found', 's.found')})), "
             "s -> named_struct('start', s.start, 'rank', s.rank, 'end', s.end, 'kind', s.kind, 'score', s.score)), array())")
 
@@ -63,7 +79,8 @@ def find(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     A span has start and end in code points (end exclusive), its kind and rank
     in ``KINDS``, and a score from 0 to 1.  Spans of one kind never overlap,
-    those of different kinds may.  A null text has no spans.
+    those of different kinds may.  A null text has no spans.  Each row is searched
+    on its own, so repeated rows give equal results and no rows give none.
     """
     d = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     d = d.select("row", "text", *(F.regexp_extract_all("text", F.lit(KINDS[k][0]), F.lit(0)).alias(f"found_{k}") for k in KINDS))
@@ -90,13 +107,10 @@ def redact(docs: DataFrame) -> DataFrame:
     All other columns, null texts and texts without personal data stay as they are.
     """
     # Fixed-width code points: cutting a span costs its own length, not the way to it.
-    cut = """aggregate(array(encode(text, 'UTF-32')), '', (_, wide) -> aggregate(
-        array_append(spans, named_struct('start', length(text), 'rank', 0, 'end', length(text), 'kind', '', 'score', 0D)),
-        named_struct('at', 0, 'out', cast(array() as array<string>)),
-        (acc, s) -> if(s.start < acc.at, named_struct('at', greatest(acc.at, s.end), 'out', acc.out),
-            named_struct('at', s.end, 'out', array_append(acc.out, concat(
-                decode(substring(wide, 4 * acc.at + 1, 4 * (s.start - acc.at)), 'UTF-32'),
-                if(s.kind = '', '', concat('<', s.kind, '>')))))),
-        acc -> array_join(acc.out, '')))"""
+    spans = "array_append(spans, named_struct('start', length(text), 'rank', 0, 'end', length(text), 'kind', '', 'score', 0D))"
+    done = _before("transform(xs, x -> x.end)", "greatest({}, {})")
+    cut = f"""array_join(flatten(transform(array(encode(text, 'UTF-32')), wide -> flatten(transform(array({spans}), xs ->
+        zip_with(xs, {done}, (x, at) -> if(x.start < at, '', concat(
+            decode(substring(wide, 4 * at + 1, 4 * (x.start - at)), 'UTF-32'), if(x.kind = '', '', concat('<', x.kind, '>'))))))))), '')"""
     text = F.when(F.size("spans") > 0, F.expr(cut)).otherwise(F.col("row.text"))
     return find(docs).select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
