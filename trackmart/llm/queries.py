@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trackmart.llm import (bpe, fingerprints, language, mixing, near_duplicates, passages, personal_data, quality,
-                           sharding, token_counts, words)
+                           sharding, token_counts, warc, words)
 from trackmart.sources.inputs import read_input
+from trackmart.sources.storage import new_run_dir
 
 
 def _vocabulary(name: str) -> str:
@@ -75,3 +76,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard, of 40, and slot of each document."""
     return sharding.assign(read_input(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the ``pages`` table as WARC files and list what they hold, each payload's size and digest taken anew."""
+    warc.register(spark)
+    folder = new_run_dir(spark, "archives")
+    warc.page_records(read_input(spark, data_dir, "pages")).write.format("warc").mode("append").save(folder)
+    page_id = lambda c: F.regexp_extract(c, "[^:]*$", 0).cast("long")
+    return spark.read.format("warc").load(folder).select(
+        page_id("record_id").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type",
+        page_id("refers_to").alias("refers_to"))
