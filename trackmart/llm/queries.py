@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trackmart.llm import (bpe, fingerprints, language, mixing, near_duplicates, passages, personal_data, quality,
+from trackmart.llm import (bpe, collocations, fingerprints, language, mixing, near_duplicates, passages, personal_data, quality,
                            sharding, token_counts, warc, words)
 from trackmart.sources.inputs import read_input
 from trackmart.sources.storage import new_run_dir
@@ -88,3 +88,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         page_id("record_id").alias("page_id"), "payload_bytes",
         F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type",
         page_id("refers_to").alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best collocations of each language."""
+    return collocations.collocations(read_input(spark, data_dir, "documents"))
