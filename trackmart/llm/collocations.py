@@ -27,7 +27,7 @@ from trackmart.sources.storage import new_run_dir
 
 MAX_WORDS, LEAST_COUNT, TOP = 5, 100, 2000
 #: Characters of text that a task holds as words, and occurrences that it counts at a time.
-SLICE_CHARS, HELD = 4_000_000, 3_000_000
+SLICE_CHARS, HELD = 2_000_000, 3_000_000
 #: Bytes of text for each bucket of counts, which gets a million keys at most from them for each length.
 BUCKET_BYTES = 6_000_000
 #: Bits of the largest filter sent to tasks (16 MB).  If more phrases are frequent than it can tell apart, more
@@ -36,17 +36,36 @@ FILTER_BITS = 27
 _GAP = b"\xff"  # in no UTF-8 text
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _GAP * 10)
 _COUNTS = "bucket long, keys binary, counts binary"
-_WORDS = "at binary, key binary, found array<long>, words array<string>, langs array<string>, all_langs array<string>, totals array<long>"
-_PHRASES = "at binary, key binary, found array<long>, firsts array<long>, rests array<long>"
+_WORDS = "at binary, key binary, different binary, found array<long>, words array<string>, langs array<string>, all_langs array<string>, totals array<long>"
+_PHRASES = "at binary, key binary, different binary, bucket long, keys binary, firsts binary, rests binary"
 
 
 def _pack(x: np.ndarray) -> bytes:
-    raw = x.tobytes()
+    """Compressed values, byte by byte: first the last byte of each, then the next."""
+    raw = x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=1).compress(raw, asbytes=True)
 
 
 def _unpack(x: bytes, kind) -> np.ndarray:
-    return np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True), kind)
+    raw = pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _steps(x: np.ndarray) -> np.ndarray:
+    """Sorted values as differences, which pack well; ``cumsum`` undoes it."""
+    return np.diff(x, prepend=x.dtype.type(0))
+
+
+class _Fresh:
+    """Tells which keys, all different, a task has not met before; with many it starts anew."""
+
+    def __init__(self):
+        self.met = np.empty(0, np.uint64)
+
+    def __call__(self, key: np.ndarray) -> np.ndarray:
+        new = ~np.isin(key, self.met)
+        self.met = np.concatenate((self.met, key[new])) if len(self.met) < HELD else key
+        return new
 
 
 def _words(texts: list[str], langs: list[str]) -> tuple[np.ndarray, ...]:
@@ -75,23 +94,31 @@ def _word_slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray,
 def _extended(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
     """Each slice's relation joined with itself at the next position: position, longer phrase, its first and last part."""
     for batch in batches:
-        for at, key in zip(batch["at"], batch["key"]):
-            at, key = np.cumsum(_unpack(at, np.uint32)), _unpack(key, np.uint64)
+        for at, key, keys in zip(batch["at"], batch["key"], batch["different"]):
+            at, key = np.cumsum(_unpack(at, np.uint32)), _unpack(keys, np.uint64)[_unpack(key, np.uint32)]
             i = np.flatnonzero(np.diff(at) == 1)
             yield at[i], shingles.mixed(shingles.mixed(key[i]) + key[i + 1]), key[i], key[i + 1]
 
 
 def _relation(at: np.ndarray, key: np.ndarray) -> dict:
-    return {"at": [_pack(np.diff(at, prepend=0).astype(np.uint32))], "key": [_pack(key)]}
+    """A stored row: positions, and for each the number of its key among the different ones."""
+    number, keys = pd.factorize(key)
+    return {"at": [_pack(_steps(at.astype(np.uint32)))], "key": [_pack(number.astype(np.uint32))], "different": [_pack(keys)]}
+
+
+def _buckets(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that sorted keys fall in by their leading bits, and where each begins."""
+    bucket = (key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
+    return bucket[starts].astype(np.int64), starts
 
 
 def _counted(keys: Iterator[np.ndarray], buckets: int) -> Iterator[pd.DataFrame]:
     """Counts of equal keys, sorted and cut into buckets by their leading bits."""
     def counted() -> pd.DataFrame:
         key, n = np.unique(np.concatenate(held), return_counts=True)
-        bucket = (key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
-        return pd.DataFrame({"bucket": bucket[starts].astype(np.int64), "keys": [_pack(x) for x in np.split(key, starts[1:])],
+        bucket, starts = _buckets(key, buckets)
+        return pd.DataFrame({"bucket": bucket, "keys": [_pack(_steps(x)) for x in np.split(key, starts[1:])],
                              "counts": [_pack(x.astype(np.uint32)) for x in np.split(n, starts[1:])]})
 
     held, size = [], 0
@@ -108,7 +135,7 @@ def _counted(keys: Iterator[np.ndarray], buckets: int) -> Iterator[pd.DataFrame]
 def _frequent(partial: DataFrame, folder: str) -> DataFrame:
     """Keys counted at least ``LEAST_COUNT`` times over all texts, stored: key and n."""
     def total(group: pd.DataFrame) -> pd.DataFrame:
-        key = np.concatenate([_unpack(x, np.uint64) for x in group["keys"]])
+        key = np.concatenate([np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in group["keys"]])
         n = np.concatenate([_unpack(x, np.uint32) for x in group["counts"]])
         order = np.argsort(key)
         key = key[order]
@@ -151,30 +178,51 @@ def _word_occurrences(texts: DataFrame, frequent: DataFrame, folder: str) -> Dat
     passes = _filter(frequent)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fresh = _Fresh()
         for number, words, langs, key in _word_slices(batches):
             kept = (key != 0) & passes(key)
             at = np.flatnonzero(kept[number])
             lang, names = pd.factorize(langs)
             totals = np.bincount(lang, np.bincount(number, minlength=len(key)) * (key != 0)).astype(np.int64)
-            yield pd.DataFrame({**_relation(at, key[number[at]]), **_lists({
+            relation = _relation(at, key[number[at]])
+            kept[kept] = fresh(key[kept])
+            yield pd.DataFrame({**relation, **_lists({
                 "found": key[kept], "words": np.array([w.decode() for w in words[kept]], object), "langs": langs[kept],
                 "all_langs": names, "totals": totals})})
 
     return _stored(texts.mapInPandas(find, _WORDS), folder)
 
 
-def _phrase_occurrences(shorter: DataFrame, frequent: DataFrame, folder: str) -> DataFrame:
-    """The relation of frequent phrases one word longer, with each slice's phrases and their first and last parts by key."""
+def _phrase_occurrences(shorter: DataFrame, frequent: DataFrame, buckets: int, folder: str) -> DataFrame:
+    """The relation of frequent phrases one word longer; further rows have each task's phrases with the keys of both parts."""
     passes = _filter(frequent)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fresh = _Fresh()
         for at, key, first, rest in _extended(batches):
             kept = passes(key)
             at, key = at[kept], key[kept]
+            yield pd.DataFrame({**_relation(at, key), "bucket": None, "keys": None, "firsts": None, "rests": None})
             found, i = np.unique(key, return_index=True)
-            yield pd.DataFrame({**_relation(at, key), **_lists({"found": found, "firsts": first[kept][i], "rests": rest[kept][i]})})
+            new = fresh(found)
+            found, i = found[new], i[new]
+            bucket, starts = _buckets(found, buckets)
+            split = lambda x: [_pack(part) for part in np.split(x, starts[1:])] if len(x) else []
+            yield pd.DataFrame({"at": None, "key": None, "different": None, "bucket": bucket, "keys": split(found),
+                                "firsts": split(first[kept][i]), "rests": split(rest[kept][i])})
+
+    return _stored(shorter.mapInPandas(find, _PHRASES), folder)
+
+
+def _parts(relation: DataFrame) -> DataFrame:
+    """Each phrase of a relation once, with the keys of its first and last part: key, first and rest."""
+    def different(group: pd.DataFrame) -> pd.DataFrame:
+        key, first, rest = (np.concatenate([_unpack(x, np.int64) for x in group[c]]) for c in ("keys", "firsts", "rests"))
+        key, i = np.unique(key, return_index=True)
+        return pd.DataFrame({"key": key, "first": first[i], "rest": rest[i]})
 
-    return _stored(shorter.select("at", "key").mapInPandas(find, _PHRASES), folder)
+    return (relation.where("bucket is not null").select("bucket", "keys", "firsts", "rests")
+            .groupBy("bucket").applyInPandas(different, "key long, first long, rest long"))
 
 
 def frequent_phrases(docs: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -206,13 +254,12 @@ def frequent_phrases(docs: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     tables = [_stored(frequent.join(names, "key").select(
         "key", "lang", "phrase", F.col("phrase").alias("last"), "n", none.alias("firsts"), none.alias("rests")), f"{folder}/phrases1")]
     for k in range(2, MAX_WORDS + 1):
-        frequent = _frequent(relation.select("at", "key").mapInPandas(count_phrases, _COUNTS), f"{folder}/counts{k}")
-        relation = _phrase_occurrences(relation, frequent, f"{folder}/occurrences{k}")
-        parts = relation.select(F.explode(F.arrays_zip("found", "firsts", "rests")).alias("x")).select(
-            F.col("x.found").alias("key"), F.col("x.firsts").alias("first"), F.col("x.rests").alias("rest")).dropDuplicates(["key"])
+        occurrences = relation.where("at is not null").select("at", "key", "different")
+        frequent = _frequent(occurrences.mapInPandas(count_phrases, _COUNTS), f"{folder}/counts{k}")
+        relation = _phrase_occurrences(occurrences, frequent, buckets, f"{folder}/occurrences{k}")
         shorter = tables[-1].select("key", "lang", "phrase", "last", "n", "firsts", "rests")
         a, b = shorter.alias("a"), shorter.alias("b")
-        found = frequent.join(parts, "key").alias("p").join(a, F.col("first") == F.col("a.key")).join(b, F.col("rest") == F.col("b.key"))
+        found = frequent.join(_parts(relation), "key").alias("p").join(a, F.col("first") == F.col("a.key")).join(b, F.col("rest") == F.col("b.key"))
         tables.append(_stored(found.select(
             "p.key", "first", "rest", "a.lang", F.concat_ws(" ", "a.phrase", "b.last").alias("phrase"), "b.last", "p.n",
             F.array_append("a.firsts", F.col("a.n")).alias("firsts"), F.array_prepend("b.rests", F.col("b.n")).alias("rests")),
