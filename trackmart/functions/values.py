@@ -34,7 +34,7 @@ def strict_bool(c) -> Column:
 
 
 # yyyy-MM-dd, 'T' or a space, HH:mm:ss, then an optional zone (Z or +hh:mm).
-_TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
+_TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z"  # \z, as $ would let a final line break pass
 
 
 def parse_timestamp(c) -> Column:

@@ -511,6 +511,22 @@ def stream_live_genre_summary(spark: SparkSession, data_dir: str,
     return spark.table(f"{table}_genre_summary")
 
 
+def hourly_live_refresh(spark: SparkSession, data_dir: str, table: str = "live_hourly", folder: str | None = None) -> DataFrame:
+    """Refresh the live table by hourly runs over all manifests; return the log of what each run published.
+
+    With the ``folder`` of an earlier call the refresh goes on where that one ended.
+    """
+    from trackmart.schemas import MANIFEST_SCHEMA
+    from trackmart.streaming.hourly import HourlyRefresh
+
+    tables = ("playlist_pages", "artist_profiles", "album_details")
+    refresh = HourlyRefresh(spark, folder or new_run_dir(spark, "hourly_refresh"),
+                            *(lambda name=name: read_input(spark, data_dir, name) for name in tables), table=table)
+    refresh.start(_stream(spark, data_dir, "snapshot_manifests", MANIFEST_SCHEMA)).awaitTermination()
+    refresh.finish()
+    return refresh.log()
+
+
 def stream_export_ingest(spark: SparkSession, data_dir: str, table: str = "historic_streamed") -> DataFrame:
     """Ingest export files as they land, appending new distinct records; return the table."""
     from trackmart.schemas import EXPORT_LINE_SCHEMA

@@ -120,10 +120,16 @@ def load_parquet(spark: SparkSession, path: str, table: str, partitioned: bool =
                  schema: T.StructType | None = None) -> DataFrame:
     """Point a table at the Parquet files under ``path``, replacing its previous version.
 
-    The files are not copied; the catalog entry is swapped.  For a folder
-    written with ``partitionBy`` the partitions are registered too.  A known
-    ``schema`` saves reading it back from the files.
+    The files are not copied.  A known ``schema`` saves reading it back from the
+    files, and if the table has it already, only its location changes, in one
+    step of the catalog: readers find the old or the new version, never none.
+    For a folder written with ``partitionBy`` the partitions are registered too.
     """
+    if schema is not None and not partitioned and _same_columns(spark, table, schema):
+        location = path.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
     _drop_external(spark, table)
     if schema is None or partitioned:
         spark.catalog.createTable(table, path=path, source="parquet")
@@ -152,6 +158,16 @@ def materialize(df: DataFrame, table: str, partition_by=None) -> DataFrame:
     return load_parquet(spark, path, table, partitioned=bool(partition_by), schema=df.schema).select(*df.columns)
 
 
+def _same_columns(spark: SparkSession, table: str, schema: T.StructType) -> bool:
+    """Whether a table exists, is external and unpartitioned, and has these columns in this order."""
+    if not spark.catalog.tableExists(table):
+        return False
+    columns = spark.catalog.listColumns(table)
+    kind = spark.catalog.getTable(table).tableType
+    return kind == "EXTERNAL" and not any(c.isPartition for c in columns) and (
+        [(c.name, c.dataType) for c in columns] == [(f.name, f.dataType.simpleString()) for f in schema.fields])
+
+
 def drop_external_table(spark: SparkSession, table: str) -> None:
     """Remove a table's catalog entry, never its files; a managed table is refused."""
     _drop_external(spark, table)

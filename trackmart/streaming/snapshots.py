@@ -26,8 +26,9 @@ from trackmart.sources.files import materialize
 
 def published_map(manifests: DataFrame, pages: DataFrame, published: DataFrame) -> DataFrame:
     """Per playlist, the highest snapshot id that holds a track, among those announced now and before."""
-    tracked = lv.tracked_pages(pages).select("snapshot_id")
-    announced = manifests.join(tracked, "snapshot_id", "left_semi").select("playlist_id", "snapshot_id")
+    # The pages say whose snapshot it is; a manifest may name another playlist.
+    tracked = lv.tracked_pages(pages).select("playlist_id", "snapshot_id")
+    announced = tracked.join(manifests, "snapshot_id", "left_semi")
     return announced.unionByName(published).groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
 
 
