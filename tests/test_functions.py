@@ -74,6 +74,8 @@ UTC = datetime.timezone.utc
     ("2020-03-04T05:06:07+01:00", datetime.datetime(2020, 3, 4, 4, 6, 7)),
     ("nope", None),
     ("2020-03-04T25:06:07Z", None),
+    ("2020-03-04T05:06:07Z\r", None),
+    ("2020-03-04T05:06:07Z\n", None),
 ])
 def test_parse_timestamp_is_utc(spark, raw, expected):
     got = spark.createDataFrame([(raw,)], "v string").select(

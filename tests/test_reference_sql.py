@@ -10,7 +10,8 @@ from tests.helpers import bag, rows_of
 
 CORE = ["ingest_historic_export", "quarantine_export_lines", "load_live_tracks", "live_snapshot_history",
         "combine_tracks", "genre_summary", "artist_collaborations", "artist_label_tracks",
-        "late_manifests", "manifest_consistency", "duplicate_track_rows", "stream_live_snapshots"]
+        "late_manifests", "manifest_consistency", "duplicate_track_rows", "stream_live_snapshots",
+        "hourly_live_refresh", "playlist_recommendations"]
 
 
 def _duck(folder):

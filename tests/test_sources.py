@@ -102,3 +102,33 @@ def test_playlist_pages_from_json_lines(spark, scratch):
     assert items.count() == sum(len(p[5]) for p in livedata.PAGES)
     assert rows_of(items.select("page_id", "item_pos", "item.track.uri")) == \
         rows_of(files.page_items(pages).select("page_id", "item_pos", "item.track.uri"))
+
+
+def test_a_table_is_there_whole_while_it_is_replaced(spark):
+    import threading
+
+    seen, stop = [], threading.Event()
+    versions = [spark.range(i * 1000, i * 1000 + 1000).repartition(4) for i in range(8)]
+    files.materialize(versions[0], "replaced_test")
+
+    def read():
+        while not stop.is_set():
+            seen.append(tuple(spark.newSession().sql("SELECT min(id), max(id), count(*) FROM replaced_test").first()))
+
+    reader = threading.Thread(target=lambda: _caught(read, seen))
+    reader.start()
+    for v in versions[1:]:
+        files.materialize(v, "replaced_test")
+    stop.set()
+    reader.join()
+    assert len(seen) > 1 and all(hi - lo == 999 and n == 1000 for lo, hi, n in seen)
+    assert spark.table("replaced_test").agg({"id": "max"}).first()[0] == 7999
+    # another schema replaces it too
+    assert files.materialize(spark.range(3).selectExpr("id", "'x' name"), "replaced_test").columns == ["id", "name"]
+
+
+def _caught(read, seen):
+    try:
+        read()
+    except Exception as e:
+        seen.append((0, 0, repr(e)))

@@ -52,6 +52,14 @@ def test_manifest_stream_keeps_newest_snapshot(spark, scratch):
     assert rows_of(spark.table("live_s")) == expected
 
 
+def test_a_snapshot_belongs_to_the_playlist_of_its_pages(spark, scratch):
+    pages, manifests, artists, albums = livedata.frames(spark)
+    wrong = [(m[0], "P2" if m[1] == "P1" else "P1", *m[2:]) for m in livedata.MANIFESTS]
+    _land(spark, wrong, MANIFEST_SCHEMA, f"{scratch}/manifests", "m")
+    _refresh(spark, f"{scratch}/manifests", f"{scratch}/checkpoint", (pages, manifests, artists, albums), "w")
+    assert rows_of(spark.table("live_w")) == rows_of(lv.ingest_live(pages, manifests, artists, albums))
+
+
 def test_export_stream_matches_batch(spark, scratch):
     rows = [(i, f, n, v) for i, (f, n, v) in enumerate(LINES)]
     folder = f"{scratch}/lines"

@@ -16,6 +16,7 @@ from trackmart.plans import learning as ml
 from trackmart.plans import live as lv
 from trackmart.plans import marts
 from trackmart.plans import playlists as pl
+from trackmart.plans import recommendations as rec
 from trackmart.plans import reports as rp
 from trackmart.plans import sketches as sk
 from trackmart.sources.files import (
@@ -149,11 +150,13 @@ def build_marts(spark: SparkSession, data_dir: str, database: str | None = None)
 
     Both feeds and tracks are stored once and every derived table reads the
     stored copies, so a rerun over unchanged input rebuilds identical tables.
+    The view ``combine_tracks`` shows tracks under the name of its own job.
     """
     prefix = f"{database}." if database else ""
     historic = materialize(historic_rows(spark, data_dir), f"{prefix}mart_historic")
     live = materialize(live_rows(spark, data_dir), f"{prefix}mart_live")
     tracks = materialize(marts.combine_tracks(historic, live), f"{prefix}tracks")
+    spark.sql(f"CREATE OR REPLACE VIEW {prefix}combine_tracks AS SELECT * FROM {prefix}tracks")
     feeds = {"tracks": tracks, "live": live, "historic": historic}
     for name, (feed, model) in marts.MART_MODELS.items():
         materialize(model(feeds[feed]), f"{prefix}{name}")
@@ -376,6 +379,12 @@ def playlist_membership_history(spark: SparkSession, data_dir: str,
     return materialize(pl.membership_history(pages, manifests), table)
 
 
+def playlist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best tracks for each playlist that it does not list yet, from playlists that share tracks with it."""
+    pages, manifests, _, _ = _live_inputs(spark, data_dir)
+    return rec.recommend(materialize(rec.current_lists(pages, manifests), "playlist_tracks"))
+
+
 def track_playlist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playlists and listings per track in the current snapshots."""
     pages, manifests, _, _ = _live_inputs(spark, data_dir)
