@@ -116,7 +116,11 @@ def _buckets(key: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 def _counted(keys: Iterator[np.ndarray], buckets: int) -> Iterator[pd.DataFrame]:
     """Counts of equal keys, sorted and cut into buckets by their leading bits."""
     def counted() -> pd.DataFrame:
-        key, n = np.unique(np.concatenate(held), return_counts=True)
+        every = np.concatenate(held)
+        held.clear()
+        every.sort()  # in place: a task holds the keys once
+        first = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+        key, n = every[first], np.diff(first, append=len(every))
         bucket, starts = _buckets(key, buckets)
         return pd.DataFrame({"bucket": bucket, "keys": [_pack(_steps(x)) for x in np.split(key, starts[1:])],
                              "counts": [_pack(x.astype(np.uint32)) for x in np.split(n, starts[1:])]})
@@ -127,7 +131,7 @@ def _counted(keys: Iterator[np.ndarray], buckets: int) -> Iterator[pd.DataFrame]
         size += len(key)
         if size > HELD:
             yield counted()
-            held, size = [], 0
+            size = 0
     if size:
         yield counted()
 
