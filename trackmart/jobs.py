@@ -8,6 +8,7 @@ the session catalog (external Parquet tables under ``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.plans import graph as gr
@@ -485,14 +486,34 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema,
             .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
-def _live_refresh(spark: SparkSession, data_dir: str, table: str, genre_table: str) -> None:
+def _stream_folder(spark: SparkSession, purpose: str, folder: str | None, tables: list[str]) -> str:
+    """The folder of a stream's checkpoint; a stream that begins there starts from empty tables.
+
+    With the folder of an earlier call the stream goes on where it ended.
+    """
+    folder = folder or new_run_dir(spark, purpose)
+    try:
+        spark.read.text(f"{folder}/checkpoint/metadata")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        for name in tables:  # forget entries left by another stream
+            drop_external_table(spark, name)
+    return folder
+
+
+def _latest(spark: SparkSession, table: str) -> DataFrame:
+    """A table that a stream's own session may have replaced since this one last read it."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def _live_refresh(spark: SparkSession, data_dir: str, table: str, genre_table: str, folder: str | None) -> None:
     from trackmart.schemas import MANIFEST_SCHEMA
     from trackmart.streaming.snapshots import refresh_live_snapshots
 
-    run = new_run_dir(spark, "stream_live")
-    # a fresh checkpoint starts from empty tables: forget entries left by an earlier run
-    for name in (table, f"{table}_published", f"{table}_published_next", f"{table}_by_playlist", genre_table):
-        drop_external_table(spark, name)
+    run = _stream_folder(spark, "stream_live", folder, [
+        table, f"{table}_published", f"{table}_published_next", f"{table}_by_playlist", genre_table])
     manifests = _stream(spark, data_dir, "snapshot_manifests", MANIFEST_SCHEMA)
     query = refresh_live_snapshots(
         manifests,
@@ -507,17 +528,18 @@ def _live_refresh(spark: SparkSession, data_dir: str, table: str, genre_table: s
     query.awaitTermination()
 
 
-def stream_live_snapshots(spark: SparkSession, data_dir: str, table: str = "live_streamed") -> DataFrame:
-    """Run the manifest-driven live refresh over every manifest; return the live table."""
-    _live_refresh(spark, data_dir, table, f"{table}_genre_summary")
-    return spark.table(table)
+def stream_live_snapshots(spark: SparkSession, data_dir: str, table: str = "live_streamed",
+                          folder: str | None = None) -> DataFrame:
+    """Run the manifest-driven live refresh over every manifest not read yet; return the live table."""
+    _live_refresh(spark, data_dir, table, f"{table}_genre_summary", folder)
+    return _latest(spark, table)
 
 
 def stream_live_genre_summary(spark: SparkSession, data_dir: str,
-                              table: str = "live_streamed") -> DataFrame:
+                              table: str = "live_streamed", folder: str | None = None) -> DataFrame:
     """Run the live refresh and return the genre summary it keeps current."""
-    _live_refresh(spark, data_dir, table, f"{table}_genre_summary")
-    return spark.table(f"{table}_genre_summary")
+    _live_refresh(spark, data_dir, table, f"{table}_genre_summary", folder)
+    return _latest(spark, f"{table}_genre_summary")
 
 
 def hourly_live_refresh(spark: SparkSession, data_dir: str, table: str = "live_hourly", folder: str | None = None) -> DataFrame:
@@ -536,30 +558,30 @@ def hourly_live_refresh(spark: SparkSession, data_dir: str, table: str = "live_h
     return refresh.log()
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str, table: str = "historic_streamed") -> DataFrame:
+def stream_export_ingest(spark: SparkSession, data_dir: str, table: str = "historic_streamed",
+                         folder: str | None = None) -> DataFrame:
     """Ingest export files as they land, appending new distinct records; return the table."""
     from trackmart.schemas import EXPORT_LINE_SCHEMA
     from trackmart.streaming.exports import ingest_export_stream, stored_records
 
-    run = new_run_dir(spark, "stream_exports")
+    run = _stream_folder(spark, "stream_exports", folder, [table])
     lines = _stream(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)
-    drop_external_table(spark, table)
     query = ingest_export_stream(lines, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint", table,
                                  header_lines=lambda: _lines(spark, data_dir).where("line_no = 1"))
     query.awaitTermination()
     return stored_records(spark, f"{run}/table")
 
 
-def stream_hourly_additions(spark: SparkSession, data_dir: str, table: str = "hourly_additions") -> DataFrame:
+def stream_hourly_additions(spark: SparkSession, data_dir: str, table: str = "hourly_additions",
+                            folder: str | None = None) -> DataFrame:
     """Streaming count of distinct playlist additions per UTC hour; return the final table."""
     from trackmart.schemas import PAGE_SCHEMA
     from trackmart.streaming.additions import hourly_additions_stream
 
-    run = new_run_dir(spark, "stream_additions")
+    run = _stream_folder(spark, "stream_additions", folder, [table])
     pages = _stream(spark, data_dir, "playlist_pages", PAGE_SCHEMA)
-    drop_external_table(spark, table)
     hourly_additions_stream(pages, f"{run}/checkpoint", table).awaitTermination()
-    return spark.table(table)
+    return _latest(spark, table)
 
 
 def genre_inference(spark: SparkSession, data_dir: str) -> DataFrame:
