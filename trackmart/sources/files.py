@@ -137,6 +137,7 @@ def load_parquet(spark: SparkSession, path: str, table: str, partitioned: bool =
         spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
     if partitioned:
         spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)  # another session may have dropped the version that this one remembers
     return spark.table(table)
 
 

@@ -28,7 +28,7 @@ def published_map(manifests: DataFrame, pages: DataFrame, published: DataFrame)
     """Per playlist, the highest snapshot id that holds a track, among those announced now and before."""
     # The pages say whose snapshot it is; a manifest may name another playlist.
     tracked = lv.tracked_pages(pages).select("playlist_id", "snapshot_id")
-    announced = tracked.join(manifests, "snapshot_id", "left_semi")
+    announced = manifests.select("snapshot_id").distinct().join(tracked, "snapshot_id").select("playlist_id", "snapshot_id")
     return announced.unionByName(published).groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
 
 
@@ -42,6 +42,7 @@ def playlist_rows_for(chosen: DataFrame, pages: DataFrame, artists: DataFrame, a
 
 def _stored_or_empty(spark, table: str, like: DataFrame) -> DataFrame:
     if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)  # another session may have replaced it
         return spark.table(table)
     return spark.createDataFrame([], like.schema)
 
