@@ -558,6 +558,23 @@ def hourly_live_refresh(spark: SparkSession, data_dir: str, table: str = "live_h
     return refresh.log()
 
 
+def daily_mart_refresh(spark: SparkSession, data_dir: str, database: str | None = None, folder: str | None = None) -> DataFrame:
+    """Refresh all marts by daily runs over all manifests; return the log of how each genre moved.
+
+    The marts are the tables of ``build_marts``.  With the ``folder`` of an
+    earlier call the refresh goes on where that one ended.
+    """
+    from trackmart.schemas import MANIFEST_SCHEMA
+    from trackmart.streaming.daily import DailyMartRefresh
+
+    tables = ("playlist_pages", "artist_profiles", "album_details")
+    refresh = DailyMartRefresh(spark, folder or new_run_dir(spark, "daily_refresh"), lambda: historic_rows(spark, data_dir),
+                               *(lambda name=name: read_input(spark, data_dir, name) for name in tables), database=database)
+    refresh.start(_stream(spark, data_dir, "snapshot_manifests", MANIFEST_SCHEMA)).awaitTermination()
+    refresh.finish()
+    return refresh.log()
+
+
 def stream_export_ingest(spark: SparkSession, data_dir: str, table: str = "historic_streamed",
                          folder: str | None = None) -> DataFrame:
     """Ingest export files as they land, appending new distinct records; return the table."""

@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackmart.plans import live as lv
@@ -63,6 +63,10 @@ class HourlyRefresh:
     publishes something.
     """
 
+    #: Seconds from one run to the next.
+    period = 3600
+    log_schema = _LOG
+
     def __init__(self, spark: SparkSession, folder: str, pages: Callable[[], DataFrame], artists: Callable[[], DataFrame],
                  albums: Callable[[], DataFrame], table: str = "live"):
         self.spark, self.folder, self.table = spark, folder.rstrip("/"), table
@@ -82,7 +86,18 @@ class HourlyRefresh:
     def log(self) -> DataFrame:
         """One row for each publication: refreshed_at, playlist_id, snapshot_id, replaced_snapshot_id and tracks."""
         paths = [f"{s.path}/log" for s in self._steps()]
-        return self.spark.read.schema(_LOG).parquet(*paths) if paths else self.spark.createDataFrame([], _LOG)
+        schema = self.log_schema
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _entries(self, news: DataFrame, steps: list, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        """The log's rows for the publications of a step that follows ``steps``."""
+        return news.select(self._time("run"), "playlist_id", "snapshot_id", "replaced_snapshot_id", "tracks")
+
+    def _derive(self, live: DataFrame, path: str, steps: list, stored: Callable[[DataFrame, str], DataFrame]) -> None:
+        """Store what else is made from the live rows in the step's folder ``path``; nothing here."""
+
+    def _time(self, run: str) -> Column:
+        return F.timestamp_seconds(F.col(run) * self.period).alias("refreshed_at")
 
     def _steps(self) -> list:
         """The finished steps in order, one small record each."""
@@ -108,7 +123,7 @@ class HourlyRefresh:
             return spark.read.schema(schema).parquet(f"{last.path}/{part}") if last else spark.createDataFrame([], schema)
 
         published = earlier("published", _PUBLISHED)
-        hour = F.floor(F.unix_seconds("written_at") / 3600).alias("hour")
+        hour = F.floor(F.unix_seconds("written_at") / self.period).alias("hour")
         seen = stored(manifests.select("snapshot_id", hour).unionByName(earlier("waiting", _WAITING)), "seen")
         # The run after an hour is due once there is a manifest of a later hour.
         latest, done = seen.agg(F.max("hour")).first()[0], published.agg(F.max("run")).first()[0]
@@ -116,8 +131,7 @@ class HourlyRefresh:
         # A manifest that comes after its run joins the next one.
         run = F.greatest(F.col("hour") + 1, F.lit(None if done is None else done + 1).cast("long")).alias("run")
         news = stored(publications(seen.where(due).select("snapshot_id", run), self.pages(), published), "news")
-        stored(news.select(F.timestamp_seconds(F.col("run") * 3600).alias("refreshed_at"), "playlist_id", "snapshot_id",
-                           "replaced_snapshot_id", "tracks"), "log")
+        stored(self._entries(news, steps, stored), "log")
         stored(seen.where(~due), "waiting")
         current = stored(published.unionByName(news.select("playlist_id", "snapshot_id", "run")).groupBy("playlist_id").agg(
             F.max("snapshot_id").alias("snapshot_id"), F.max("run").alias("run")), "published")
@@ -128,7 +142,8 @@ class HourlyRefresh:
             if last:
                 kept = spark.read.schema(fresh.schema).parquet(f"{last.rows_path}/rows")
                 fresh = fresh.unionByName(kept.join(changed, "playlist_id", "left_anti"))
-            stored(stored(fresh, "rows").select(*TRACK_COLUMNS).dropDuplicates(), "live")
+            live = stored(stored(fresh, "rows").select(*TRACK_COLUMNS).dropDuplicates(), "live")
+            self._derive(live, path, steps, stored)
         number = last.number + 1 if last else 0
         spark.createDataFrame([(number, name, path, rows_path)], _STEPS).coalesce(1).write.mode("append").parquet(f"{self.folder}/steps")
         self.show()
