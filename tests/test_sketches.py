@@ -1,5 +1,6 @@
 """Approximate aggregates and sampling against exact answers on data built here."""
 
+import datetime
 import random
 
 from pyspark.sql import functions as F
@@ -82,3 +83,26 @@ def test_sample_is_seeded_and_stratified(spark):
     for g, p in sizes.items():
         if p >= 1000:
             assert abs(per.get(g, 0) - 0.1 * p) <= 4 * (0.09 * p) ** 0.5
+
+
+def test_active_curators_from_daily_sketches(spark):
+    rnd, start = random.Random(8), datetime.datetime(2024, 1, 1)
+    rows, users = [], {}
+    for i in range(12000):  # additions made up for the test; nobody adds jazz for months
+        genre = "jazz" if i % 1000 == 0 else rnd.choice(["rock", "pop"])
+        day = rnd.choice([0, 90]) if genre == "jazz" else int(rnd.triangular(0, 99, 50))
+        user = rnd.choice([None, "", *(f"u{rnd.randint(0, 4000)}" for _ in range(8))])
+        at = None if i % 50 == 7 else start + datetime.timedelta(days=day, seconds=rnd.randint(0, 86399))
+        rows.append(tuple(dict(artist_genres=f" {genre},,{genre}", added_by=user, added_at=at).get(c) for c in TRACK_COLUMNS))
+        if user and at:
+            users.setdefault((genre, at.date()), set()).add(user)
+    latest, exact = max(d for _, d in users), {}
+    for (genre, day), who in users.items():
+        for later in range(28):
+            if day + datetime.timedelta(later) <= latest:
+                exact.setdefault((genre, day + datetime.timedelta(later)), set()).update(who)
+    got = {(r.genre, r.day): r.active_curators for r in
+           sk.active_curators(sk.daily_curators(spark.createDataFrame(rows, TRACK_SCHEMA))).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - len(who)) <= (0 if len(who) < 20 else 0.05 * len(who)) for k, who in exact.items())
+    assert sk.active_curators(sk.daily_curators(spark.createDataFrame([], TRACK_SCHEMA))).isEmpty()

@@ -421,6 +421,11 @@ def approx_distinct_curators(spark: SparkSession, data_dir: str) -> DataFrame:
     return sk.approx_distinct_curators(history_rows(spark, data_dir))
 
 
+def active_curators_by_genre(spark: SparkSession, data_dir: str, table: str = "genre_curator_days") -> DataFrame:
+    """Approximate users active in a genre over the last 28 days, for every day, from stored daily sketches."""
+    return sk.active_curators(materialize(sk.daily_curators(tracks_rows(spark, data_dir)), table))
+
+
 def sample_tracks_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded ten-percent sample of distinct tracks per genre."""
     return sk.sample_tracks_by_genre(tracks_rows(spark, data_dir))

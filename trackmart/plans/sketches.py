@@ -54,6 +54,35 @@ def approx_distinct_curators(history: DataFrame) -> DataFrame:
     return approx_distinct_per_group(history, "playlist_id", "added_by", "curators")
 
 
+# Sketches of users have 2^14 registers: estimates are within 1% as a rule,
+# and exact for the first dozens of users, which a sketch lists one by one.
+CURATOR_SKETCH_BITS = 14
+
+
+def daily_curators(tracks: DataFrame) -> DataFrame:
+    """Per genre and UTC day of added_at, a sketch of the users who added tracks of the genre.
+
+    Blank genres and users are left out, as are rows without added_at.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("added_at") / 86400).cast("int")).alias("day")
+    rows = tracks.where("added_by != '' and added_at is not null").select("artist_genres", "added_by", day)
+    return explode_list(rows, "artist_genres", "genre", keep=["added_by", "day"]).where("genre != ''").groupBy("genre", "day").agg(
+        F.hll_sketch_agg("added_by", CURATOR_SKETCH_BITS).alias("curators"))
+
+
+def active_curators(days: DataFrame, window: int = 28) -> DataFrame:
+    """Per genre and day, about how many users added tracks of it on that day or the ``window - 1`` days before.
+
+    ``days`` are stored sketches by :func:`daily_curators`; the tracks are not
+    read again.  The last day is the latest of all genres, and days without an
+    active user have no row.
+    """
+    latest = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    seen_on = F.explode(F.sequence("day", F.least(F.date_add("day", window - 1), latest))).alias("day")
+    return days.select("genre", seen_on, "curators").groupBy("genre", "day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("curators")).alias("active_curators"))
+
+
 # Counters per Misra-Gries summary.  The count of an item is underestimated
 # by at most N / (CAPACITY + 1) over N occurrences.
 HEAVY_CAPACITY = 2000
