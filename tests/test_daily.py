@@ -6,10 +6,12 @@ import random
 from trackmart import jobs
 from trackmart.plans import live as lv
 from trackmart.plans import marts
+from trackmart.plans import sql as reference_sql
 from trackmart.schemas import ALBUM_SCHEMA, ARTIST_SCHEMA, MANIFEST_SCHEMA, PAGE_SCHEMA, TRACK_SCHEMA
 from trackmart.streaming import DailyMartRefresh
 from tests import livedata
 from tests.helpers import bag, rows_of
+from tests.test_reference_sql import _duck
 
 DAY = datetime.timedelta(days=1)
 
@@ -74,7 +76,9 @@ def test_log_and_marts_equal_full_rebuilds(spark, scratch):
 def test_query_leaves_the_marts_of_a_full_build(spark, data_root):
     for database in ("daily_query", "full_build"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    jobs.daily_mart_refresh(spark, f"{data_root}/odd", "daily_query")
+    log = jobs.daily_mart_refresh(spark, f"{data_root}/odd", "daily_query")
+    expected = _duck(f"{data_root}/odd").execute(reference_sql.statement("daily_mart_refresh")).fetchall()
+    assert rows_of(log) == bag(expected)
     jobs.build_marts(spark, f"{data_root}/odd", "full_build")
     for name in ("tracks", "combine_tracks", *marts.MART_MODELS):
         assert rows_of(spark.table(f"daily_query.{name}")) == rows_of(spark.table(f"full_build.{name}")), name
