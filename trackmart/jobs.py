@@ -483,11 +483,17 @@ def genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _stream(spark: SparkSession, data_dir: str, name: str, schema,
-            files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files of one input table, which is a file or a folder of part files."""
+#: Size of the files that a stream takes into one batch; what has landed beyond it waits for the next.
+BATCH_BYTES = 1 << 30
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """A stream over the Parquet files of one input table, which is a file or a folder of part files.
+
+    A batch takes files up to ``BATCH_BYTES``, as each one has a fixed cost however few rows it brings.
+    """
     # Written as a pattern, the path may name either.
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 

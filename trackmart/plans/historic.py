@@ -65,7 +65,8 @@ def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> D
     first lines are found, if ``lines`` may lack them.
     """
     headers = file_headers((lines if header_lines is None else header_lines).select("source_file", "line_no", "value"))
-    with_header = lines.join(headers, "source_file", "left")
+    # One short row for each file goes to every task, so that the lines need not be dealt out by file.
+    with_header = lines.join(F.broadcast(headers), "source_file", "left")
     repaired = with_header.select(
         "line_id", "source_file", "line_no", "value", "header", "header_fields",
         *[f"pos_{c}" for c in EXPORT_HEADER_TO_COLUMN.values()],

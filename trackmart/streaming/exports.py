@@ -89,16 +89,19 @@ def ingest_export_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # Every line is parsed once, for the records and the quarantine alike; only quarantined text is kept.
         classified = hist.classify_lines(batch, header_lines() if header_lines else None)
-        records = _write_once(
-            hist.parsed_records(classified).dropDuplicates().withColumn("record_bucket", record_bucket()),
+        text = F.when(F.col("status") == hist.QUARANTINED, F.col("value")).alias("value")
+        parsed = _write_once(
+            classified.select("line_id", "source_file", "line_no", text, "status", *hist.clean_record_columns()),
             "export_batches")
+        records = parsed.where(F.col("status") == hist.PARSED).select(*TRACK_COLUMNS, record_bucket().alias("record_bucket"))
         touched = [r[0] for r in records.select("record_bucket").distinct().collect()]
         stored = session.read.schema(STORED_SCHEMA).parquet(table_path).where(
             F.col("record_bucket").isin(touched))
         fresh = new_records(records, stored, keys=["record_bucket"])
         fresh.repartition("record_bucket").write.mode("append").partitionBy("record_bucket").parquet(table_path)
-        q = hist.quarantined_lines(classified)
+        q = hist.quarantined_lines(parsed)
         known_q = session.read.schema(EXPORT_LINE_SCHEMA).parquet(quarantine_path).select("line_id")
         q.join(known_q, "line_id", "left_anti").write.mode("append").parquet(quarantine_path)
         session.catalog.recoverPartitions(table)
