@@ -3,7 +3,8 @@
 import pytest
 
 from trackmart.plans import marts
-from trackmart.schemas import TRACK_SCHEMA
+from trackmart.plans.historic import classify_lines
+from trackmart.schemas import EXPORT_LINE_SCHEMA, TRACK_SCHEMA
 from trackmart.sources.files import materialize
 
 
@@ -47,3 +48,9 @@ def test_top_k_per_group_limits_before_the_shuffle(stored):
     from trackmart.plans import reports
     plan = _plan(reports.top_tracks_by_genre(stored))
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_lines_are_not_dealt_out_to_find_their_header(spark):
+    lines = spark.createDataFrame([(1, "f", 1, "a,b")], EXPORT_LINE_SCHEMA)
+    plan = _plan(classify_lines(lines))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
