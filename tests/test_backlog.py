@@ -13,6 +13,7 @@ from tests.test_historic import LINES
 @pytest.mark.parametrize("job", [
     jobs.stream_export_ingest,
     jobs.stream_hourly_additions,
+    jobs.hourly_live_refresh,
     jobs.daily_mart_refresh,
 ], ids=lambda job: job.__name__)
 def test_small_files_share_a_batch(spark, scratch, job):
