@@ -13,6 +13,7 @@ from tests.test_historic import LINES
 @pytest.mark.parametrize("job", [
     jobs.stream_export_ingest,
     jobs.stream_hourly_additions,
+    jobs.stream_live_snapshots,
     jobs.stream_live_genre_summary,
     jobs.hourly_live_refresh,
     jobs.daily_mart_refresh,
