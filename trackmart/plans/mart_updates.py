@@ -35,7 +35,7 @@ _SUMS = ("total_tracks", "popularity_sum", "rated_tracks")
 def snapshot_rows(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
     """Distinct track rows of the chosen (playlist_id, snapshot_id) snapshots, with these two columns."""
     key = ["playlist_id", "snapshot_id"]
-    items = lv.page_items(pages.join(chosen.select(*key), key, "left_semi")).where(F.col("item.track").isNotNull())
+    items = lv.page_items(lv.pages_of(pages, chosen.select(*key))).where(F.col("item.track").isNotNull())
     return lv.enrich(lv.flatten_items(items, keep=key), artists, albums).select(*key, *TRACK_COLUMNS).dropDuplicates()
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from trackmart.plans.live import complete_items, complete_snapshot_ids
+from trackmart.plans.live import complete_items, complete_snapshot_ids, pages_of
 
 
 def _landed_pages(pages: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def membership_history(pages: DataFrame, manifests: DataFrame) -> DataFrame:
     NULL while the track is still listed.  Snapshots without any track count
     as failed fetches and neither end nor begin a stay.
     """
-    pages = pages.join(complete_snapshot_ids(manifests), "snapshot_id", "left_semi")
+    pages = pages_of(pages, complete_snapshot_ids(manifests))
     keys = ["playlist_id", "snapshot_id"]
     snapshots = pages.groupBy(*keys).agg(
         F.min("fetched_at").alias("at"),

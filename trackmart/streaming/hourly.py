@@ -43,7 +43,7 @@ def publications(announced: DataFrame, pages: DataFrame, published: DataFrame) -
     A snapshot belongs to the playlist of its pages and counts only if they
     hold a track.
     """
-    held = (lv.page_items(pages.join(announced.select("snapshot_id").distinct(), "snapshot_id", "left_semi"))
+    held = (lv.page_items(lv.pages_of(pages, announced.select("snapshot_id").distinct()))
             .where(F.col("item.track").isNotNull())
             .groupBy("snapshot_id", "playlist_id").agg(F.count_distinct("item.track.uri").alias("tracks")))
     newest = announced.join(held, "snapshot_id").groupBy("playlist_id", "run").agg(

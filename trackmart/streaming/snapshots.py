@@ -34,7 +34,7 @@ def published_map(manifests: DataFrame, pages: DataFrame, published: DataFrame)
 
 def playlist_rows_for(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
     """Distinct canonical rows per playlist of the chosen (playlist_id, snapshot_id) snapshots."""
-    current = pages.join(chosen.select("playlist_id", "snapshot_id"), ["playlist_id", "snapshot_id"], "left_semi")
+    current = lv.pages_of(pages, chosen.select("playlist_id", "snapshot_id"))
     items = lv.page_items(current).where(F.col("item.track").isNotNull())
     flat = lv.flatten_items(items, keep=["playlist_id"])
     return lv.enrich(flat, artists, albums).select("playlist_id", *TRACK_COLUMNS).dropDuplicates()
