@@ -34,3 +34,10 @@ def data(spark, scratch):
 
 def test_current_pages_are_picked_without_a_shuffle(spark, large):
     assert re.search(r"BroadcastHashJoin \[playlist_id.*LeftSemi", _plan(lv.ingest_live(*livedata.frames(spark))))
+
+
+def test_items_are_shuffled_once_for_both_lookups(spark, large):
+    flat = lv.flatten_items(lv.complete_items(*livedata.frames(spark)[:2]))
+    joins = re.findall(r"(\w+Join) \[.*LeftOuter", _plan(lv.enrich(flat, *livedata.frames(spark)[2:])))
+    plan = _plan(lv.enrich(flat, *livedata.frames(spark)[2:]))
+    assert joins and not re.search(r"Exchange hashpartitioning\(artist_ids#\d+, \d+\)", plan)
