@@ -41,3 +41,7 @@ def test_items_are_shuffled_once_for_both_lookups(spark, large):
     joins = re.findall(r"(\w+Join) \[.*LeftOuter", _plan(lv.enrich(flat, *livedata.frames(spark)[2:])))
     plan = _plan(lv.enrich(flat, *livedata.frames(spark)[2:]))
     assert joins and not re.search(r"Exchange hashpartitioning\(artist_ids#\d+, \d+\)", plan)
+
+
+def test_reach_reads_only_the_items_of_current_snapshots(spark, data, large):
+    assert re.search(r"BroadcastHashJoin \[playlist_id.*LeftSemi", _plan(jobs.track_playlist_reach(spark, data)))

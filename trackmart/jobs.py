@@ -390,9 +390,10 @@ def playlist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_playlist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playlists and listings per track in the current snapshots."""
-    pages, manifests, _, _ = _live_inputs(spark, data_dir)
-    return pl.track_playlist_reach(history_rows(spark, data_dir),
-                                   lv.current_snapshots(pages, manifests))
+    pages, manifests, artists, albums = _live_inputs(spark, data_dir)
+    current = lv.current_snapshots(pages, manifests)
+    return pl.track_playlist_reach(
+        lv.snapshot_history(lv.pages_of(pages, current), manifests, artists, albums), current)
 
 
 def snapshot_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
