@@ -45,3 +45,7 @@ def test_items_are_shuffled_once_for_both_lookups(spark, large):
 
 def test_reach_reads_only_the_items_of_current_snapshots(spark, data, large):
     assert re.search(r"BroadcastHashJoin \[playlist_id.*LeftSemi", _plan(jobs.track_playlist_reach(spark, data)))
+
+
+def test_curators_are_counted_without_whole_rows(spark):
+    assert "copyrights" not in _plan(sk.approx_distinct_curators(lv.snapshot_history(*livedata.frames(spark))))

@@ -36,13 +36,16 @@ def approx_popularity_quantiles_by_genre(tracks: DataFrame) -> DataFrame:
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str,
                               exact_below: int = 100) -> DataFrame:
-    """HyperLogLog++ distinct count per group, made exact where the estimate is small.
+    """HyperLogLog distinct count per group, made exact where the estimate is small.
+
+    A sketch lists its first values one by one, so that many small groups
+    take little memory.
 
     Groups whose estimate is under 1.5 * ``exact_below`` are recounted exactly
     over their own rows only, so small answers are exact and large groups
     are never materialised.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("estimate"))
+    est = df.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, CURATOR_SKETCH_BITS)).alias("estimate"))
     small = est.where(F.col("estimate") < int(exact_below * 1.5)).select(group)
     exact = df.join(small, group, "left_semi").groupBy(group).agg(F.count_distinct(value).alias("exact"))
     return est.join(exact, group, "left").select(
@@ -51,7 +54,9 @@ def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str,
 
 def approx_distinct_curators(history: DataFrame) -> DataFrame:
     """Distinct users adding tracks per playlist over all complete snapshots (approximate)."""
-    return approx_distinct_per_group(history, "playlist_id", "added_by", "curators")
+    # Repeats change no count.  Without them only these two columns are made and shuffled.
+    pairs = history.select("playlist_id", "added_by").distinct()
+    return approx_distinct_per_group(pairs, "playlist_id", "added_by", "curators")
 
 
 # Sketches of users have 2^14 registers: estimates are within 1% as a rule,
