@@ -54,3 +54,11 @@ def test_curators_are_counted_without_whole_rows(spark):
 @pytest.mark.parametrize("job", [jobs.playlist_churn, jobs.playlist_snapshot_diff], ids=lambda job: job.__name__)
 def test_snapshots_are_compared_from_stored_tracks(spark, data, job):
     assert "playlist_pages" not in _plan(job(spark, data))
+
+
+@pytest.mark.parametrize("job", [jobs.artist_collab_kcore], ids=lambda job: job.__name__)
+def test_collaborations_are_found_without_whole_rows(spark, data, monkeypatch, job):
+    seen, found = [], jobs.marts.artist_collaborations
+    monkeypatch.setattr(jobs.marts, "artist_collaborations", lambda tracks: seen.append(_plan(tracks)) or found(tracks))
+    job(spark, data)
+    assert "keys=[track_uri" in seen[0] and not re.search(r"keys=\[[^\]]*popularity", seen[0])

@@ -20,6 +20,7 @@ from trackmart.plans import playlists as pl
 from trackmart.plans import recommendations as rec
 from trackmart.plans import reports as rp
 from trackmart.plans import sketches as sk
+from trackmart.operators.sets import union_all
 from trackmart.sources.files import (
     drop_external_table,
     load_ndjson,
@@ -447,36 +448,45 @@ def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- collaboration graph
 
-def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct credits of both feeds, as a plan: all that collaborations and track counts depend on.
+
+    De-duplicated feed by feed in these columns alone, so that whole rows are neither made nor shuffled.
+    """
+    feeds = (historic_rows(spark, data_dir), live_rows(spark, data_dir))
+    return union_all(*(feed.select("track_uri", "track_name", "artist_names").distinct() for feed in feeds))
+
+
+def _edges(credits: DataFrame) -> DataFrame:
     """The collaboration edges, stored once so every iteration reads them from storage."""
-    return materialize(marts.artist_collaborations(tracks_rows(spark, data_dir)), "artist_collaborations")
+    return materialize(marts.artist_collaborations(credits), "artist_collaborations")
 
 
 def artist_collab_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collaborators and shared tracks per artist."""
-    return rp.artist_collab_degree(_edges(spark, data_dir))
+    return rp.artist_collab_degree(_edges(_credits(spark, data_dir)))
 
 
 def artist_collab_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the collaboration graph."""
-    return gr.connected_components(_edges(spark, data_dir))
+    return gr.connected_components(_edges(_credits(spark, data_dir)))
 
 
 def artist_collab_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank of artists."""
-    return gr.pagerank(_edges(spark, data_dir))
+    return gr.pagerank(_edges(_credits(spark, data_dir)))
 
 
 def artist_collab_kcore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core number of every artist."""
-    return gr.core_numbers(_edges(spark, data_dir))
+    return gr.core_numbers(_edges(_credits(spark, data_dir)))
 
 
 def artist_collab_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collaboration distance from the artist with the most distinct tracks."""
     tracks = tracks_rows(spark, data_dir)
     top = marts.top_artists_by_tracks(tracks, 1).collect()
-    edges = _edges(spark, data_dir)
+    edges = _edges(_credits(spark, data_dir))
     if not top:
         return edges.sparkSession.createDataFrame([], "artist_name string, hops int")
     return gr.hops_from(edges, top[0]["artist_name"])
@@ -484,7 +494,7 @@ def artist_collab_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres for artists without any, propagated from collaborators until stable."""
-    edges = _edges(spark, data_dir)
+    edges = _edges(_credits(spark, data_dir))
     known = gr.known_artist_genres(read_input(spark, data_dir, "artist_profiles"))
     return gr.propagate_genres(edges, known)
 
