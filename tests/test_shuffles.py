@@ -62,3 +62,10 @@ def test_collaborations_are_found_without_whole_rows(spark, data, monkeypatch, j
     monkeypatch.setattr(jobs.marts, "artist_collaborations", lambda tracks: seen.append(_plan(tracks)) or found(tracks))
     job(spark, data)
     assert "keys=[track_uri" in seen[0] and not re.search(r"keys=\[[^\]]*popularity", seen[0])
+
+
+def test_hops_read_the_feeds_once(spark, data, monkeypatch):
+    seen, found = [], jobs.marts.artist_collaborations
+    monkeypatch.setattr(jobs.marts, "artist_collaborations", lambda tracks: seen.append(_plan(tracks)) or found(tracks))
+    jobs.artist_collab_hops(spark, data)
+    assert "playlist_pages" not in seen[0] and "export_lines" not in seen[0]

@@ -484,9 +484,9 @@ def artist_collab_kcore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_collab_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collaboration distance from the artist with the most distinct tracks."""
-    tracks = tracks_rows(spark, data_dir)
-    top = marts.top_artists_by_tracks(tracks, 1).collect()
-    edges = _edges(_credits(spark, data_dir))
+    credits = materialize(_credits(spark, data_dir), "track_credits")
+    top = marts.top_artists_by_tracks(credits, 1).collect()
+    edges = _edges(credits)
     if not top:
         return edges.sparkSession.createDataFrame([], "artist_name string, hops int")
     return gr.hops_from(edges, top[0]["artist_name"])
