@@ -56,7 +56,7 @@ def test_snapshots_are_compared_from_stored_tracks(spark, data, job):
     assert "playlist_pages" not in _plan(job(spark, data))
 
 
-@pytest.mark.parametrize("job", [jobs.artist_collab_kcore], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [jobs.artist_collab_kcore, jobs.artist_collab_pagerank], ids=lambda job: job.__name__)
 def test_collaborations_are_found_without_whole_rows(spark, data, monkeypatch, job):
     seen, found = [], jobs.marts.artist_collaborations
     monkeypatch.setattr(jobs.marts, "artist_collaborations", lambda tracks: seen.append(_plan(tracks)) or found(tracks))
