@@ -69,3 +69,8 @@ def test_hops_read_the_feeds_once(spark, data, monkeypatch):
     monkeypatch.setattr(jobs.marts, "artist_collaborations", lambda tracks: seen.append(_plan(tracks)) or found(tracks))
     jobs.artist_collab_hops(spark, data)
     assert "playlist_pages" not in seen[0] and "export_lines" not in seen[0]
+
+
+def test_heavy_hitters_read_the_items_once(spark):
+    items = spark.createDataFrame([("a",), ("a",), ("b",)], "item string")
+    assert "MapInPandas" not in _plan(sk.heavy_hitters(items, "item", 0.5))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from trackmart.operators.lists import explode_list
+from trackmart.sources.storage import ensure_checkpoint_dir
 
 # HyperLogLog++ relative standard deviation: 1% keeps 95% of estimates
 # within 2% and practically all within 5%.
@@ -137,7 +138,9 @@ def heavy_hitters(items: DataFrame, item: str, min_share: float,
     """
     parts = items.select(F.col(item).cast("string").alias("item")).mapInPandas(
         _summaries(capacity), "item string, count long, is_total boolean")
-    merged = parts.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
+    ensure_checkpoint_dir(items.sparkSession)
+    # Both N and the counters come from the stored sums, so that the items are read once.
+    merged = parts.groupBy("item", "is_total").agg(F.sum("count").alias("count")).checkpoint()
     n = merged.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
     eps = 1.0 / (capacity + 1)
     counters = merged.where(~F.col("is_total"))
