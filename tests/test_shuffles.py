@@ -74,3 +74,7 @@ def test_hops_read_the_feeds_once(spark, data, monkeypatch):
 def test_heavy_hitters_read_the_items_once(spark):
     items = spark.createDataFrame([("a",), ("a",), ("b",)], "item string")
     assert "MapInPandas" not in _plan(sk.heavy_hitters(items, "item", 0.5))
+
+
+def test_genre_votes_come_from_stored_counts(spark, data):
+    assert "playlist_pages" not in _plan(jobs.genre_inference(spark, data))

@@ -365,12 +365,12 @@ def unresolved_album_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.unresolved_album_lookups(pages, manifests, albums)
 
 
-def playlist_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def _snapshot_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct tracks of every complete snapshot, stored once as they are compared several times."""
     return materialize(history_rows(spark, data_dir).select("playlist_id", "snapshot_id", "track_uri").distinct(), "snapshot_tracks")
 
 
+def playlist_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks added and removed between consecutive complete snapshots."""
     return pl.playlist_snapshot_diff(_snapshot_tracks(spark, data_dir))
 
@@ -634,7 +634,8 @@ def genre_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three inferred genres for artists whose profile lists none."""
     from trackmart.plans.inference import infer_genres
 
-    tracks = materialize(tracks_rows(spark, data_dir), "genre_inference_tracks")
+    tracks = materialize(tracks_rows(spark, data_dir).select("track_uri", "track_name", "artist_names", "label"),
+                         "genre_inference_tracks")
     edges = marts.artist_collaborations(tracks)
     return infer_genres(read_input(spark, data_dir, "artist_profiles"), tracks, edges,
                         history_rows(spark, data_dir))

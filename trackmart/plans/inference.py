@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from trackmart.operators.lists import explode_list
 from trackmart.operators.ordering import top_k_per_group
+from trackmart.sources.storage import new_run_dir
 
 WEIGHTS = {"collaborators": 0.5, "labels": 0.25, "playlists": 0.25}
 
@@ -63,6 +64,12 @@ def infer_genres(artists: DataFrame, tracks: DataFrame, edges: DataFrame, histor
     """
     known = profile_genres(artists)
     targets = genreless_artists(artists)
+    spark, path = artists.sparkSession, new_run_dir(artists.sparkSession, "genre_inference")
+
+    def stored(df: DataFrame, part: str) -> DataFrame:
+        df.write.parquet(f"{path}/{part}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{part}")
+
     names = targets.select("artist_name")
 
     both = edges.select(F.col("artist_a").alias("artist_name"), F.col("artist_b").alias("other"),
@@ -73,11 +80,12 @@ def infer_genres(artists: DataFrame, tracks: DataFrame, edges: DataFrame, histor
               .join(known.withColumnRenamed("artist_name", "other"), "other")
               .groupBy("artist_name", "genre").agg(F.sum("collaboration_count").cast("double").alias("w")))
 
-    on_labels = (explode_list(tracks.where(F.col("label").isNotNull()), "artist_names", "artist_name",
-                              keep=["label"])
-                 .groupBy("artist_name", "label").agg(F.count(F.lit(1)).alias("n")))
-    in_playlists = (explode_list(history, "artist_names", "artist_name", keep=["playlist_id"])
-                    .groupBy("artist_name", "playlist_id").agg(F.count(F.lit(1)).alias("n")))
+    # Each count is read several times, and the rows behind it only once.
+    on_labels = stored(explode_list(tracks.where(F.col("label").isNotNull()), "artist_names", "artist_name",
+                                    keep=["label"])
+                       .groupBy("artist_name", "label").agg(F.count(F.lit(1)).alias("n")), "on_labels")
+    in_playlists = stored(explode_list(history, "artist_names", "artist_name", keep=["playlist_id"])
+                          .groupBy("artist_name", "playlist_id").agg(F.count(F.lit(1)).alias("n")), "in_playlists")
 
     scored = (_normalised(collab, "collaborators")
               .unionByName(_normalised(_via_groups(on_labels, "label", known, targets), "labels"))
