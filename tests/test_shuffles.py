@@ -78,3 +78,8 @@ def test_heavy_hitters_read_the_items_once(spark):
 
 def test_genre_votes_come_from_stored_counts(spark, data):
     assert "playlist_pages" not in _plan(jobs.genre_inference(spark, data))
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, scratch, large):
+    spark.createDataFrame([("a,b",), ("1,2",)], "value string").write.text(f"{scratch}/files")
+    assert "SortMergeJoin" not in _plan(read_numbered_lines(spark, f"{scratch}/files"))

@@ -27,7 +27,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     A line ends at LF, CR or CR LF.  Large files are read in splits by many
     tasks: lines are counted per split, and a split's first line follows those
     of the file's earlier splits.  The lines are stored once, so that both
-    steps see the same splits.
+    steps see the same splits, and stay where they are: one short row for each
+    split goes to every task.
     """
     path = f"{new_run_dir(spark, 'numbered_lines')}/lines"
     spark.read.option("recursiveFileLookup", True).text(folder).select(
@@ -37,7 +38,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     splits = lines.groupBy("source_file", "split").agg(F.min("line_id").alias("first_id"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
-    return lines.join(splits, ["source_file", "split"]).select(
+    return lines.join(F.broadcast(splits), ["source_file", "split"]).select(
         "line_id", "source_file", (F.col("before") + F.col("line_id") - F.col("first_id") + 1).alias("line_no"), "value")
 
 
