@@ -1,6 +1,6 @@
 """Approximate answers for very large catalogues, and seeded sampling.
 
-Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
+Distinct counts use Spark's HyperLogLog aggregates and quantiles its
 Greenwald-Khanna based ``percentile_approx``; both merge partial states on
 the map side, so no group is ever gathered in one place.  Heavy artists come
 from mergeable Misra-Gries summaries built per partition.
