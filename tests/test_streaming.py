@@ -1,13 +1,14 @@
 """Streaming jobs: late, repeated and empty snapshots, restarts and replays."""
 
 import datetime
+import os
 
 from trackmart.plans import historic as hist
 from trackmart.plans import live as lv
 from trackmart.plans import marts
 from trackmart.schemas import EXPORT_LINE_SCHEMA, MANIFEST_SCHEMA, PAGE_SCHEMA
 from trackmart.streaming import hourly_additions_stream, ingest_export_stream, refresh_live_snapshots
-from trackmart.streaming.additions import hourly_additions
+from trackmart.streaming.additions import STATE_PARTS, hourly_additions
 from trackmart.streaming.exports import stored_records
 from tests import livedata
 from tests.helpers import rows_of
@@ -103,3 +104,16 @@ def test_hourly_additions_count_each_item_once(spark, scratch):
     # P2 adds D at 11:30 and P1 re-adds A a day later
     assert got == {datetime.datetime(2024, 1, 1, 10): 4, datetime.datetime(2024, 1, 1, 11): 1,
                    datetime.datetime(2024, 1, 2, 10): 1}
+
+
+def test_hourly_additions_keep_their_state_in_few_parts(spark, scratch):
+    _land(spark, livedata.PAGES, PAGE_SCHEMA, f"{scratch}/pages", "all")
+    stream = spark.readStream.schema(PAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/pages")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        hourly_additions_stream(stream, f"{scratch}/ckpt", "hourly_parts").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in os.listdir(f"{scratch}/ckpt/state/0") if p.isdigit()]) == STATE_PARTS

@@ -34,7 +34,7 @@ def strict_bool(c) -> Column:
 
 
 # yyyy-MM-dd, 'T' or a space, HH:mm:ss, then an optional zone (Z or +hh:mm).
-_TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?\z"  # \z, as $ would let a final line break pass
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?\z"  # \z, as $ would let a final line break pass
 
 
 def parse_timestamp(c) -> Column:
@@ -44,16 +44,9 @@ def parse_timestamp(c) -> Column:
     the session time zone.  Anything else, fractions of a second included, is NULL.
     """
     col = _col(c)
-    normalized = F.concat(
-        F.regexp_extract(col, _TIMESTAMP_TEXT, 1),
-        F.lit("T"),
-        F.regexp_extract(col, _TIMESTAMP_TEXT, 2),
-        F.coalesce(F.nullif(F.regexp_extract(col, _TIMESTAMP_TEXT, 3), F.lit("")), F.lit("Z")),
-    )
-    return F.when(
-        col.rlike(_TIMESTAMP_TEXT),
-        F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-    )
+    zoned = F.when(F.length(col) == 19, F.concat(col, F.lit("Z"))).otherwise(col)
+    # A cast reads such text much faster than a parser with a pattern.
+    return F.when(col.rlike(_TIMESTAMP_TEXT), zoned.try_cast("timestamp"))
 
 
 def complete_date(c) -> Column:
@@ -69,8 +62,7 @@ def complete_date(c) -> Column:
 def parse_date(c) -> Column:
     """Strict yyyy-MM-dd text to a date; year 0 and impossible dates are NULL."""
     col = _col(c)
-    parsed = F.try_to_date(col, "yyyy-MM-dd")
-    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$") & (F.year(parsed) > 0), parsed)
+    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}\z") & ~col.startswith("0000"), col.try_cast("date"))
 
 
 def ms_to_minutes(c) -> Column:

@@ -4,7 +4,8 @@ An addition is a distinct (playlist_id, track uri, added_at); a page landed
 twice, an item listed in many snapshots or a page arriving late still counts
 it once.  Streaming de-duplication keeps the keys seen so far in the state
 store (no watermark, because late pages must count), and a streaming
-aggregation keeps the count per hour.
+aggregation keeps the count per hour.  Every batch writes each part of the
+state to the checkpoint, however little it holds, so there are few parts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from trackmart.functions.values import parse_timestamp
 from trackmart.sources.files import materialize
 
 
+#: Parts of the state of a new checkpoint; an earlier checkpoint keeps its own number.
+STATE_PARTS = 32
+
+
 def utc_hour(ts):
     """Start of the UTC hour of a timestamp, whatever the session zone."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
@@ -44,6 +49,12 @@ def hourly_additions_stream(pages: DataFrame, checkpoint: str, table: str = "hou
     def publish(batch: DataFrame, batch_id: int) -> None:
         materialize(batch, table)
 
+    conf, key = pages.sparkSession.conf, "spark.sql.shuffle.partitions"
     writer = (hourly_additions(pages).writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+              .option("checkpointLocation", checkpoint)).trigger(**(trigger or {"availableNow": True}))
+    before = conf.get(key)
+    conf.set(key, min(int(before), STATE_PARTS))  # the query takes the settings over as it starts
+    try:
+        return writer.start()
+    finally:
+        conf.set(key, before)
