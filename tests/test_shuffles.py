@@ -83,3 +83,11 @@ def test_genre_votes_come_from_stored_counts(spark, data):
 def test_numbering_lines_does_not_shuffle_them(spark, scratch, large):
     spark.createDataFrame([("a,b",), ("1,2",)], "value string").write.text(f"{scratch}/files")
     assert "SortMergeJoin" not in _plan(read_numbered_lines(spark, f"{scratch}/files"))
+
+
+def test_ranks_are_computed_on_numbered_artists(spark, monkeypatch):
+    seen, keep = {}, jobs.gr._checkpoint
+    monkeypatch.setattr(jobs.gr, "_checkpoint", lambda df: seen.update(df.dtypes) or keep(df))
+    edges = spark.createDataFrame([("a", "b", 1)], "artist_a string, artist_b string, collaboration_count long")
+    assert {tuple(r) for r in jobs.gr.pagerank(edges).collect()} == {("a", 0.5), ("b", 0.5)}
+    assert seen["src"] == seen["dst"] == "bigint"

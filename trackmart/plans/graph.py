@@ -82,16 +82,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     Every vertex has an edge, so no rank leaks and every vertex receives
     flow.  Ranks are checkpointed every few rounds; iteration stops when no
     rank moved by more than ``tolerance`` (relative) per round since the
-    last checkpoint.
+    last checkpoint.  Rounds know the artists by number, as every round
+    shuffles all links.
     """
-    d = directed_edges(edges)
+    names = _checkpoint(vertices(edges).select("v", F.monotonically_increasing_id().alias("id")))
+    numbered = edges.join(names.toDF("artist_a", "a"), "artist_a").join(names.toDF("artist_b", "b"), "artist_b")
+    d = directed_edges(numbered.select(F.col("a").alias("artist_a"), F.col("b").alias("artist_b"), "collaboration_count"))
     out_weight = d.groupBy("src").agg(F.sum("weight").alias("total"))
     links = _checkpoint(d.join(out_weight, "src").select(
         "src", "dst", (F.col("weight") / F.col("total")).alias("share")))
-    vs = vertices(edges)
+    vs = names.select(F.col("id").alias("v"))
     n = vs.count()
     if n == 0:
-        return vs.select(F.col("v").alias("artist_name"), F.lit(0.0).alias("rank"))
+        return names.select(F.col("v").alias("artist_name"), F.lit(0.0).alias("rank"))
     ranks = _checkpoint(vs.select("v", F.lit(1.0 / n).alias("rank")))
     saved, since = ranks, 0
     base = (1.0 - damping) / n
@@ -107,7 +110,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
             saved, since = ranks, 0
             if moved is None or moved / CHECKPOINT_EVERY < tolerance:
                 break
-    return ranks.select(F.col("v").alias("artist_name"), "rank")
+    return ranks.join(names.toDF("artist_name", "v"), "v").select("artist_name", "rank")
 
 
 def hops_from(edges: DataFrame, source: str) -> DataFrame:
