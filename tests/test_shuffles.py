@@ -85,6 +85,15 @@ def test_numbering_lines_does_not_shuffle_them(spark, scratch, large):
     assert "SortMergeJoin" not in _plan(read_numbered_lines(spark, f"{scratch}/files"))
 
 
+def test_marts_are_stored_without_sorting_them(spark, data, monkeypatch):
+    seen, store = {}, jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df, table: seen.setdefault(table, _plan(df)) and (
+        df if table in jobs.marts.MART_MODELS else store(df, table)))
+    jobs.build_marts(spark, data)
+    assert jobs.marts.MART_MODELS.keys() <= seen.keys()
+    assert not [name for name, plan in seen.items() if "rangepartitioning" in plan]
+
+
 def test_ranks_are_computed_on_numbered_artists(spark, monkeypatch):
     seen, keep = {}, jobs.gr._checkpoint
     monkeypatch.setattr(jobs.gr, "_checkpoint", lambda df: seen.update(df.dtypes) or keep(df))

@@ -162,8 +162,8 @@ def build_marts(spark: SparkSession, data_dir: str, database: str | None = None)
     tracks = materialize(marts.combine_tracks(historic, live), f"{prefix}tracks")
     spark.sql(f"CREATE OR REPLACE VIEW {prefix}combine_tracks AS SELECT * FROM {prefix}tracks")
     feeds = {"tracks": tracks, "live": live, "historic": historic}
-    for name, (feed, model) in marts.MART_MODELS.items():
-        materialize(model(feeds[feed]), f"{prefix}{name}")
+    for name, (feed, _) in marts.MART_MODELS.items():
+        materialize(marts.rows_to_store(name, feeds[feed]), f"{prefix}{name}")
     return tracks
 
 

@@ -132,8 +132,7 @@ def _join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def update_by_name(mart: str, old: DataFrame, tracks: DataFrame, changes: DataFrame) -> DataFrame:
     """One of the marts ``BY_TRACK_NAME``, built anew for the names of changed tracks."""
     names = changes.select("track_name").distinct()
-    _, model = marts.MART_MODELS[mart]
-    return _join(old, names, "left_anti").unionByName(model(_join(tracks, names, "left_semi")))
+    return _join(old, names, "left_anti").unionByName(marts.rows_to_store(mart, _join(tracks, names, "left_semi")))
 
 
 def _credits(rows: DataFrame) -> DataFrame:
@@ -148,7 +147,8 @@ def _of_artists(tracks: DataFrame, artists: DataFrame) -> DataFrame:
 def update_artist_popularity(old: DataFrame, tracks: DataFrame, changes: DataFrame) -> DataFrame:
     """Artist popularity, built anew for artists credited on changed rows."""
     artists = _credits(changes).select("artist_name").distinct()
-    return _join(old, artists, "left_anti").unionByName(marts.artist_popularity(_of_artists(tracks, artists)))
+    return _join(old, artists, "left_anti").unionByName(
+        marts.rows_to_store("artist_popularity", _of_artists(tracks, artists)))
 
 
 def update_collaborations(old: DataFrame, tracks: DataFrame, changes: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ of distinct tracks differ on purpose from one model to the next.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, functions as F
 
 from trackmart.functions.text import split_tokens
@@ -32,6 +34,22 @@ ORDERS = {
 }
 
 
+def _sorted(model):
+    """A model whose rows come in the order of its mart."""
+    @wraps(model)
+    def in_order(tracks: DataFrame) -> DataFrame:
+        return sort_by(model(tracks), *ORDERS[model.__name__]())
+
+    in_order.rows = model
+    return in_order
+
+
+def rows_to_store(name: str, feed: DataFrame) -> DataFrame:
+    """The rows of a mart without its order, which files do not keep and which costs a shuffle of them all."""
+    model = MART_MODELS[name][1]
+    return getattr(model, "rows", model)(feed)
+
+
 def combine_tracks(historic: DataFrame, live: DataFrame) -> DataFrame:
     """Both feeds in one table, matched by name; nothing is de-duplicated across feeds."""
     return union_all(historic.select(*TRACK_COLUMNS), live.select(*TRACK_COLUMNS))
@@ -67,6 +85,7 @@ def genre_artist_tracks(tracks: DataFrame) -> DataFrame:
     return x.select("genre", "artist_name", "track_name", "popularity")
 
 
+@_sorted
 def genre_artist_popularity(tracks: DataFrame) -> DataFrame:
     """Mean and maximum popularity per (genre, artist, track name) of the expansion."""
     x = genre_artist_tracks(tracks)
@@ -74,27 +93,30 @@ def genre_artist_popularity(tracks: DataFrame) -> DataFrame:
         F.avg("popularity").alias("genre_popularity"),
         F.max("popularity").alias("track_popularity"),
     )
-    return sort_by(agg, *ORDERS["genre_artist_popularity"]())
+    return agg
 
 
+@_sorted
 def genre_summary(tracks: DataFrame) -> DataFrame:
     """Row count and mean popularity per genre token, blank genre included."""
     g = explode_list(tracks, "artist_genres", "genre", keep=["popularity"])
-    return sort_by(count_and_avg(g, ["genre"], "popularity"), *ORDERS["genre_summary"]())
+    return count_and_avg(g, ["genre"], "popularity")
 
 
+@_sorted
 def genre_by_year(tracks: DataFrame) -> DataFrame:
     """Genre summary per release year, for rows with a release date."""
     dated = filter_not_null(tracks, "release_date").select(
         year_of("release_date").alias("release_year"), "artist_genres", "popularity")
     g = explode_list(dated, "artist_genres", "genre", keep=["release_year", "popularity"])
-    return sort_by(count_and_avg(g, ["release_year", "genre"], "popularity"), *ORDERS["genre_by_year"]())
+    return count_and_avg(g, ["release_year", "genre"], "popularity")
 
 
+@_sorted
 def tracks_by_year(tracks: DataFrame) -> DataFrame:
     """Row count and mean popularity per release year; unknown years form one group."""
     y = tracks.select(year_of("release_date").alias("release_year"), "popularity")
-    return sort_by(count_and_avg(y, ["release_year"], "popularity"), *ORDERS["tracks_by_year"]())
+    return count_and_avg(y, ["release_year"], "popularity")
 
 
 def top_labels(tracks: DataFrame, k: int = 20) -> DataFrame:
@@ -107,6 +129,7 @@ def _artist_tokens(tracks: DataFrame, keep) -> DataFrame:
     return explode_list(tracks, "artist_names", "artist_name", keep=keep)
 
 
+@_sorted
 def artist_popularity(tracks: DataFrame) -> DataFrame:
     """Per artist token: mean popularity over row occurrences, distinct track URIs."""
     a = _artist_tokens(tracks, ["track_uri", "popularity"])
@@ -114,7 +137,7 @@ def artist_popularity(tracks: DataFrame) -> DataFrame:
         F.avg("popularity").alias("avg_popularity"),
         F.count_distinct("track_uri").alias("track_count"),
     )
-    return sort_by(agg, *ORDERS["artist_popularity"]())
+    return agg
 
 
 def top_artists_by_tracks(tracks: DataFrame, k: int = 20) -> DataFrame:
@@ -142,6 +165,7 @@ def artist_collaborations(tracks: DataFrame) -> DataFrame:
     )
 
 
+@_sorted
 def artist_label_tracks(tracks: DataFrame) -> DataFrame:
     """Occurrences of (artist, label, track, uri, date, co-artists), with their copies."""
     rows = filter_not_null(tracks, "artist_names").select(
@@ -154,7 +178,7 @@ def artist_label_tracks(tracks: DataFrame) -> DataFrame:
     )
     agg = occ.groupBy("artist_name", "label", "track_name", "track_uri", "release_date",
                       "collaboration_count").agg(F.count(F.lit(1)).alias("track_count"))
-    return sort_by(agg, *ORDERS["artist_label_tracks"]())
+    return agg
 
 
 # Names of the derived tables, in build order, and the feed each one reads.

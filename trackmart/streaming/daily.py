@@ -61,9 +61,9 @@ class DailyMartRefresh(HourlyRefresh):
         stored(marts.popular_live(live), "popular_live")
         if not steps:
             feeds = {"historic": historic, "tracks": tracks}
-            for name, (feed, model) in marts.MART_MODELS.items():
+            for name, (feed, _) in marts.MART_MODELS.items():
                 if feed in feeds and name not in ("genre_summary", "genre_by_year", "tracks_by_year", "top_labels"):
-                    stored(model(feeds[feed]), name)
+                    stored(marts.rows_to_store(name, feeds[feed]), name)
             new = {name: stored(mu.totals(tracks.withColumn("change", F.lit(1)), name), name) for name in mu.TOTALS}
         else:
             old, changes = steps[-1].rows_path, self._part(path, "changes")
