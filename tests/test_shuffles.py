@@ -9,6 +9,7 @@ from trackmart.plans import live as lv
 from trackmart.plans import sketches as sk
 from trackmart.schemas import EXPORT_LINE_SCHEMA
 from trackmart.sources.files import read_numbered_lines
+from trackmart.streaming import hourly, snapshots
 from tests import livedata
 from tests.test_historic import LINES
 from tests.test_plans import _plan
@@ -100,3 +101,15 @@ def test_ranks_are_computed_on_numbered_artists(spark, monkeypatch):
     edges = spark.createDataFrame([("a", "b", 1)], "artist_a string, artist_b string, collaboration_count long")
     assert {tuple(r) for r in jobs.gr.pagerank(edges).collect()} == {("a", 0.5), ("b", 0.5)}
     assert seen["src"] == seen["dst"] == "bigint"
+
+
+def item_fields(spark, data, monkeypatch, job, module, step):
+    """The fields of the items in which a stream job looks for new snapshots."""
+    seen, find = set(), getattr(module, step)
+    monkeypatch.setattr(module, step, lambda new, pages, old: seen.add(pages.schema["items"].dataType.simpleString()) or find(new, pages, old))
+    job(spark, data)
+    return seen
+
+
+def test_hourly_runs_find_new_snapshots_without_whole_items(spark, data, monkeypatch):
+    assert item_fields(spark, data, monkeypatch, jobs.hourly_live_refresh, hourly, "publications") == {"array<struct<track:struct<uri:string>>>"}

@@ -33,7 +33,7 @@ from trackmart.sources.files import (
 )
 from trackmart.sources.inputs import read_input
 from trackmart.sources.storage import new_run_dir
-from trackmart.schemas import TRACK_SCHEMA
+from trackmart.schemas import PAGE_TRACKS_SCHEMA, TRACK_SCHEMA
 
 
 # ---------------------------------------------------------------- inputs
@@ -47,6 +47,10 @@ def _live_inputs(spark, d):
             read_input(spark, d, "artist_profiles"), read_input(spark, d, "album_details"))
 
 
+def _page_tracks(spark, d):
+    return read_input(spark, d, "playlist_pages", PAGE_TRACKS_SCHEMA)
+
+
 def historic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned historic feed, as a plan (nothing stored)."""
     return hist.ingest_historic(_lines(spark, data_dir))
@@ -581,7 +585,8 @@ def hourly_live_refresh(spark: SparkSession, data_dir: str, table: str = "live_h
 
     tables = ("playlist_pages", "artist_profiles", "album_details")
     refresh = HourlyRefresh(spark, folder or new_run_dir(spark, "hourly_refresh"),
-                            *(lambda name=name: read_input(spark, data_dir, name) for name in tables), table=table)
+                            *(lambda name=name: read_input(spark, data_dir, name) for name in tables), table=table,
+                            page_tracks=lambda: _page_tracks(spark, data_dir))
     refresh.start(_stream(spark, data_dir, "snapshot_manifests", MANIFEST_SCHEMA)).awaitTermination()
     refresh.finish()
     return refresh.log()
@@ -598,7 +603,8 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, database: str | None
 
     tables = ("playlist_pages", "artist_profiles", "album_details")
     refresh = DailyMartRefresh(spark, folder or new_run_dir(spark, "daily_refresh"), lambda: historic_rows(spark, data_dir),
-                               *(lambda name=name: read_input(spark, data_dir, name) for name in tables), database=database)
+                               *(lambda name=name: read_input(spark, data_dir, name) for name in tables), database=database,
+                               page_tracks=lambda: _page_tracks(spark, data_dir))
     refresh.start(_stream(spark, data_dir, "snapshot_manifests", MANIFEST_SCHEMA)).awaitTermination()
     refresh.finish()
     return refresh.log()

@@ -8,7 +8,9 @@ genres and album details through joins on the lookup tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from trackmart.functions.records import format_copyrights, join_field
 from trackmart.functions.text import strip_spaces
@@ -116,6 +118,35 @@ def enrich(flat: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
     return flat.join(found, same, "left").drop("found_artists", "found_album")
 
 
+def snapshot_rows(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame, keep: list[str],
+                  stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Canonical rows of the chosen (playlist_id, snapshot_id) snapshots, after the page columns ``keep``.
+
+    An item listed twice gives two rows.  The items go through ``stored``, as
+    they are read twice: for the lookups and for the rows.
+    """
+    items = page_items(pages_of(pages, chosen.select("playlist_id", "snapshot_id"))).where(F.col("item.track").isNotNull())
+    return enrich(stored(flatten_items(items, keep)), artists, albums).select(*keep, *TRACK_COLUMNS)
+
+
+def row_hash() -> Column:
+    """A number that equal canonical rows share; different ones may share it by chance."""
+    return F.xxhash64(*TRACK_COLUMNS).alias("row_hash")
+
+
+def update_live(live: DataFrame, rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The live table after some playlists got other rows, from its previous version.
+
+    ``rows`` has the present rows of all playlists and ``touched`` the
+    ``row_hash`` of every row that a playlist got or lost.  Only these are
+    de-duplicated again.
+    """
+    def pick(df: DataFrame, how: str) -> DataFrame:
+        return df.select(*TRACK_COLUMNS, row_hash()).join(touched, "row_hash", how).select(*TRACK_COLUMNS)
+
+    return pick(live, "left_anti").unionByName(pick(rows, "left_semi").dropDuplicates())
+
+
 def ingest_live(pages: DataFrame, manifests: DataFrame, artists: DataFrame,
                 albums: DataFrame) -> DataFrame:
     """The live track table: each playlist's newest counted snapshot, distinct records."""

@@ -99,6 +99,13 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("items", T.ArrayType(ITEM)),
 ])
 
+#: The pages with no more of their items than which tracks they hold, which is much quicker to read.
+PAGE_TRACKS_SCHEMA = T.StructType([
+    *(f for f in PAGE_SCHEMA.fields if f.name != "items"),
+    T.StructField("items", T.ArrayType(T.StructType([
+        T.StructField("track", T.StructType([T.StructField("uri", T.StringType())]))]))),
+])
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("playlist_id", T.StringType()),

@@ -160,6 +160,19 @@ def materialize(df: DataFrame, table: str, partition_by=None) -> DataFrame:
     return load_parquet(spark, path, table, partitioned=bool(partition_by), schema=df.schema).select(*df.columns)
 
 
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a fresh folder and read them back, so that they are computed once."""
+    path = f"{new_run_dir(df.sparkSession, purpose)}/rows"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty DataFrame; unlike one made from a list it starts no Python workers."""
+    fields = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+
+
 def _same_columns(spark: SparkSession, table: str, schema: T.StructType) -> bool:
     """Whether a table exists, is external and unpartitioned, and has these columns in this order."""
     if not spark.catalog.tableExists(table):

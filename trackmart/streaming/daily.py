@@ -13,10 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trackmart.operators.ordering import top_k
+from trackmart.plans import live as lv
 from trackmart.plans import mart_updates as mu
 from trackmart.plans import marts
 from trackmart.schemas import TRACK_COLUMNS, TRACK_SCHEMA
-from trackmart.sources.files import load_parquet
+from trackmart.sources.files import load_parquet, no_rows
 from trackmart.streaming.hourly import HourlyRefresh
 
 _ROWS = "playlist_id string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRACK_SCHEMA.fields)
@@ -35,26 +36,32 @@ class DailyMartRefresh(HourlyRefresh):
                   "previous_total_tracks long")
 
     def __init__(self, spark: SparkSession, folder: str, historic: Callable[[], DataFrame], pages: Callable[[], DataFrame],
-                 artists: Callable[[], DataFrame], albums: Callable[[], DataFrame], database: str | None = None):
+                 artists: Callable[[], DataFrame], albums: Callable[[], DataFrame], database: str | None = None,
+                 page_tracks: Callable[[], DataFrame] | None = None):
         self.prefix = f"{database}." if database else ""
-        super().__init__(spark, folder, pages, artists, albums, table=f"{self.prefix}mart_live")
+        super().__init__(spark, folder, pages, artists, albums, table=f"{self.prefix}mart_live", page_tracks=page_tracks)
         self.historic = historic
 
     def _part(self, path: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{path}/{name}")
 
-    def _entries(self, news, steps, stored):
+    def _entries(self, news, pages, steps, stored):
         if steps:
             before = self.spark.read.schema(_ROWS).parquet(f"{steps[-1].rows_path}/rows")
             genres = self._part(steps[-1].rows_path, "genre_totals")
         else:
-            before = self.spark.createDataFrame([], _ROWS)
+            before = no_rows(self.spark, _ROWS)
             genres = mu.totals(stored(self.historic().select(*TRACK_COLUMNS), "historic").withColumn("change", F.lit(1)), "genre_totals")
-        rows = stored(mu.snapshot_rows(news, self.pages(), self.artists(), self.albums()), "snapshot_rows")
+        rows = stored(lv.snapshot_rows(news, pages, self.artists(), self.albums(), ["playlist_id", "snapshot_id"],
+                                       lambda items: stored(items, "items")), "snapshot_rows")
         changes = stored(mu.live_changes(news, rows, before), "changes")
         return mu.genre_log(changes, genres).select(
             self._time("run"), "genre", "total_tracks", "avg_popularity", "previous_total_tracks")
 
+    def _rows(self, changed, pages, path, stored):
+        # They are among those that the log was made from.
+        return self._part(path, "snapshot_rows").join(changed, ["playlist_id", "snapshot_id"], "left_semi").drop("snapshot_id")
+
     def _derive(self, live, path, steps, stored):
         historic = self._part(steps[0].path if steps else path, "historic")
         tracks = stored(marts.combine_tracks(historic, live), "tracks")

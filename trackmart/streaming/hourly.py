@@ -25,8 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackmart.plans import live as lv
 from trackmart.schemas import TRACK_COLUMNS, TRACK_SCHEMA
-from trackmart.sources.files import load_parquet
-from trackmart.streaming.snapshots import playlist_rows_for
+from trackmart.sources.files import load_parquet, no_rows
 
 _STEPS = "number long, step string, path string, rows_path string"
 _LOG = "refreshed_at timestamp, playlist_id string, snapshot_id long, replaced_snapshot_id long, tracks long"
@@ -60,7 +59,9 @@ class HourlyRefresh:
 
     ``pages``, ``artists`` and ``albums`` return what has landed so far and are
     read anew by every batch.  ``table`` is replaced after each batch that
-    publishes something.
+    publishes something.  ``page_tracks`` returns the same pages as ``pages``,
+    but may leave out all of an item except its track's uri, which is quicker
+    to read.
     """
 
     #: Seconds from one run to the next.
@@ -68,9 +69,10 @@ class HourlyRefresh:
     log_schema = _LOG
 
     def __init__(self, spark: SparkSession, folder: str, pages: Callable[[], DataFrame], artists: Callable[[], DataFrame],
-                 albums: Callable[[], DataFrame], table: str = "live"):
+                 albums: Callable[[], DataFrame], table: str = "live", page_tracks: Callable[[], DataFrame] | None = None):
         self.spark, self.folder, self.table = spark, folder.rstrip("/"), table
         self.pages, self.artists, self.albums = pages, artists, albums
+        self.page_tracks = page_tracks
 
     def start(self, manifests: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Follow a stream of manifests, by default until all that have landed are read."""
@@ -81,18 +83,22 @@ class HourlyRefresh:
     def finish(self) -> None:
         """Let the run at the end of the last hour take place: no more manifests of that hour will come."""
         if self._steps():
-            self.step(f"end {uuid.uuid4().hex}", self.spark.createDataFrame([], "snapshot_id long, written_at timestamp"), over=True)
+            self.step(f"end {uuid.uuid4().hex}", no_rows(self.spark, "snapshot_id long, written_at timestamp"), over=True)
 
     def log(self) -> DataFrame:
         """One row for each publication: refreshed_at, playlist_id, snapshot_id, replaced_snapshot_id and tracks."""
         paths = [f"{s.path}/log" for s in self._steps()]
         schema = self.log_schema
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _entries(self, news: DataFrame, steps: list, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    def _entries(self, news: DataFrame, pages: DataFrame, steps: list, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
         """The log's rows for the publications of a step that follows ``steps``."""
         return news.select(self._time("run"), "playlist_id", "snapshot_id", "replaced_snapshot_id", "tracks")
 
+    def _rows(self, changed: DataFrame, pages: DataFrame, path: str, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        """The rows of the changed playlists' new snapshots, by playlist_id."""
+        return lv.snapshot_rows(changed, pages, self.artists(), self.albums(), ["playlist_id"], lambda items: stored(items, "items"))
+
     def _derive(self, live: DataFrame, path: str, steps: list, stored: Callable[[DataFrame, str], DataFrame]) -> None:
         """Store what else is made from the live rows in the step's folder ``path``; nothing here."""
 
@@ -120,29 +126,38 @@ class HourlyRefresh:
             return spark.read.schema(df.schema).parquet(f"{path}/{part}")
 
         def earlier(part: str, schema) -> DataFrame:
-            return spark.read.schema(schema).parquet(f"{last.path}/{part}") if last else spark.createDataFrame([], schema)
+            return spark.read.schema(schema).parquet(f"{last.path}/{part}") if last else no_rows(spark, schema)
 
         published = earlier("published", _PUBLISHED)
         hour = F.floor(F.unix_seconds("written_at") / self.period).alias("hour")
         seen = stored(manifests.select("snapshot_id", hour).unionByName(earlier("waiting", _WAITING)), "seen")
         # The run after an hour is due once there is a manifest of a later hour.
-        latest, done = seen.agg(F.max("hour")).first()[0], published.agg(F.max("run")).first()[0]
+        latest, *ids = seen.agg(F.max("hour"), F.min("snapshot_id"), F.max("snapshot_id")).first()
+        done = published.agg(F.max("run")).first()[0]
+        # Pages land in the order of their snapshots, so files tell which of their parts lie outside these bounds.
+        landed = F.col("snapshot_id").between(*ids)
         due = F.lit(over) | (F.col("hour") < F.lit(latest))
         # A manifest that comes after its run joins the next one.
         run = F.greatest(F.col("hour") + 1, F.lit(None if done is None else done + 1).cast("long")).alias("run")
-        news = stored(publications(seen.where(due).select("snapshot_id", run), self.pages(), published), "news")
-        stored(self._entries(news, steps, stored), "log")
+        news = stored(publications(seen.where(due).select("snapshot_id", run), (self.page_tracks or self.pages)().where(landed), published), "news")
+        stored(self._entries(news, self.pages().where(landed), steps, stored), "log")
         stored(seen.where(~due), "waiting")
         current = stored(published.unionByName(news.select("playlist_id", "snapshot_id", "run")).groupBy("playlist_id").agg(
             F.max("snapshot_id").alias("snapshot_id"), F.max("run").alias("run")), "published")
         rows_path = last.rows_path if last and news.isEmpty() else path
         if rows_path == path:
             changed = current.join(published, ["playlist_id", "snapshot_id"], "left_anti")
-            fresh = playlist_rows_for(changed, self.pages(), self.artists(), self.albums())
+            fresh = self._rows(changed, self.pages().where(landed), path, stored)
             if last:
-                kept = spark.read.schema(fresh.schema).parquet(f"{last.rows_path}/rows")
-                fresh = fresh.unionByName(kept.join(changed, "playlist_id", "left_anti"))
-            live = stored(stored(fresh, "rows").select(*TRACK_COLUMNS).dropDuplicates(), "live")
+                fresh = stored(fresh, "fresh")
+                before = spark.read.schema(fresh.schema).parquet(f"{last.rows_path}/rows")
+                lost = before.join(changed, "playlist_id", "left_semi")
+                touched = stored(fresh.unionByName(lost).select(lv.row_hash()).distinct(), "touched")
+                rows = stored(before.join(changed, "playlist_id", "left_anti").unionByName(fresh), "rows")
+                live = lv.update_live(spark.read.schema(TRACK_SCHEMA).parquet(f"{last.rows_path}/live"), rows, touched)
+            else:
+                live = stored(fresh, "rows").select(*TRACK_COLUMNS).dropDuplicates()
+            live = stored(live, "live")
             self._derive(live, path, steps, stored)
         number = last.number + 1 if last else 0
         spark.createDataFrame([(number, name, path, rows_path)], _STEPS).coalesce(1).write.mode("append").parquet(f"{self.folder}/steps")
