@@ -557,6 +557,7 @@ def _live_refresh(spark: SparkSession, data_dir: str, table: str, genre_table: s
         table=table,
         published_table=f"{table}_published",
         derived={genre_table: marts.genre_summary},
+        page_tracks=lambda: _page_tracks(spark, data_dir),
     )
     query.awaitTermination()
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from trackmart.plans import historic as hist
 from trackmart.schemas import EXPORT_LINE_SCHEMA, TRACK_COLUMNS, TRACK_SCHEMA
-from trackmart.sources.storage import new_run_dir
+from trackmart.sources.files import write_once
 
 # Hash buckets of the stored records; a batch touching few buckets reads few folders.
 RECORD_BUCKETS = 256
@@ -56,13 +56,6 @@ def _ensure_folder(spark: SparkSession, path: str, schema, partition_by=None) ->
         writer.parquet(path)
 
 
-def _write_once(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a batch's rows to a fresh folder and read them back, so they are computed once."""
-    path = f"{new_run_dir(df.sparkSession, purpose)}/rows"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def ingest_export_stream(
     lines: DataFrame,
     table_path: str,
@@ -92,7 +85,7 @@ def ingest_export_stream(
         # Every line is parsed once, for the records and the quarantine alike; only quarantined text is kept.
         classified = hist.classify_lines(batch, header_lines() if header_lines else None)
         text = F.when(F.col("status") == hist.QUARANTINED, F.col("value")).alias("value")
-        parsed = _write_once(
+        parsed = write_once(
             classified.select("line_id", "source_file", "line_no", text, "status", *hist.clean_record_columns()),
             "export_batches")
         records = parsed.where(F.col("status") == hist.PARSED).select(*TRACK_COLUMNS, record_bucket().alias("record_bucket"))

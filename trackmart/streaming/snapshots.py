@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackmart.plans import live as lv
 from trackmart.schemas import TRACK_COLUMNS
-from trackmart.sources.files import materialize
+from trackmart.sources.files import materialize, no_rows, write_once
 
 
 def published_map(manifests: DataFrame, pages: DataFrame, published: DataFrame) -> DataFrame:
@@ -32,19 +32,11 @@ def published_map(manifests: DataFrame, pages: DataFrame, published: DataFrame)
     return announced.unionByName(published).groupBy("playlist_id").agg(F.max("snapshot_id").alias("snapshot_id"))
 
 
-def playlist_rows_for(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
-    """Distinct canonical rows per playlist of the chosen (playlist_id, snapshot_id) snapshots."""
-    current = lv.pages_of(pages, chosen.select("playlist_id", "snapshot_id"))
-    items = lv.page_items(current).where(F.col("item.track").isNotNull())
-    flat = lv.flatten_items(items, keep=["playlist_id"])
-    return lv.enrich(flat, artists, albums).select("playlist_id", *TRACK_COLUMNS).dropDuplicates()
-
-
 def _stored_or_empty(spark, table: str, like: DataFrame) -> DataFrame:
     if spark.catalog.tableExists(table):
         spark.catalog.refreshTable(table)  # another session may have replaced it
         return spark.table(table)
-    return spark.createDataFrame([], like.schema)
+    return no_rows(spark, like.schema)
 
 
 def refresh_live_snapshots(
@@ -57,6 +49,7 @@ def refresh_live_snapshots(
     published_table: str = "live_published",
     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
     trigger: dict | None = None,
+    page_tracks: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start the refresh; returns the running query.
 
@@ -70,17 +63,19 @@ def refresh_live_snapshots(
     table names to functions of the live table that are rebuilt after each
     publish.  ``trigger`` is passed to ``DataStreamWriter.trigger``, for
     example ``{"processingTime": "1 hour"}`` or ``{"availableNow": True}``.
+    ``page_tracks`` returns the same pages as ``pages``, but may leave out all of
+    an item except its track's uri, which is quicker to read.
     """
     rows_table = f"{table}_by_playlist"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         old_map = _stored_or_empty(spark, published_table, batch.select("playlist_id", "snapshot_id"))
-        new_map = materialize(published_map(batch, pages(), old_map), f"{published_table}_next")
+        new_map = materialize(published_map(batch, (page_tracks or pages)(), old_map), f"{published_table}_next")
         changed = new_map.join(old_map, ["playlist_id", "snapshot_id"], "left_anti")
         if changed.isEmpty() and spark.catalog.tableExists(table):
             return
-        fresh = playlist_rows_for(changed, pages(), artists(), albums())
+        fresh = lv.snapshot_rows(changed, pages(), artists(), albums(), ["playlist_id"], lambda items: write_once(items, "live_items"))
         old_rows = _stored_or_empty(spark, rows_table, fresh)
         kept = old_rows.join(changed.select("playlist_id"), "playlist_id", "left_anti")
         rows = materialize(kept.unionByName(fresh), rows_table)
