@@ -115,6 +115,6 @@ def test_hourly_runs_find_new_snapshots_without_whole_items(spark, data, monkeyp
     assert item_fields(spark, data, monkeypatch, jobs.hourly_live_refresh, hourly, "publications") == {"array<struct<track:struct<uri:string>>>"}
 
 
-@pytest.mark.parametrize("job", [jobs.stream_live_snapshots], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [jobs.stream_live_snapshots, jobs.stream_live_genre_summary], ids=lambda job: job.__name__)
 def test_streams_find_new_snapshots_without_whole_items(spark, data, monkeypatch, job):
     assert item_fields(spark, data, monkeypatch, job, snapshots, "published_map") == {"array<struct<track:struct<uri:string>>>"}
