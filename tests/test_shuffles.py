@@ -6,6 +6,7 @@ import pytest
 
 from trackmart import jobs
 from trackmart.plans import live as lv
+from trackmart.plans import mart_updates as mu
 from trackmart.plans import sketches as sk
 from trackmart.schemas import EXPORT_LINE_SCHEMA
 from trackmart.sources.files import read_numbered_lines
@@ -118,3 +119,11 @@ def test_hourly_runs_find_new_snapshots_without_whole_items(spark, data, monkeyp
 @pytest.mark.parametrize("job", [jobs.stream_live_snapshots, jobs.stream_live_genre_summary], ids=lambda job: job.__name__)
 def test_streams_find_new_snapshots_without_whole_items(spark, data, monkeypatch, job):
     assert item_fields(spark, data, monkeypatch, job, snapshots, "published_map") == {"array<struct<track:struct<uri:string>>>"}
+
+
+def test_equal_rows_of_many_runs_are_brought_together_once(spark, large):
+    history = lv.snapshot_history(*livedata.frames(spark))
+    rows = spark.createDataFrame(history.collect(), history.schema)
+    news = rows.selectExpr("playlist_id", "snapshot_id", "snapshot_id run").distinct()
+    changes = mu.live_changes(news, rows, rows.drop("snapshot_id"))
+    assert len(re.findall(r"Exchange hashpartitioning\(track_uri", _plan(changes))) == 1

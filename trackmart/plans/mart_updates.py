@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from trackmart.functions.values import year_of
 from trackmart.operators.lists import explode_list
@@ -29,16 +29,11 @@ from trackmart.schemas import TRACK_COLUMNS
 BY_TRACK_NAME = ("track_genres", "genre_artist_tracks", "genre_artist_popularity", "artist_label_tracks")
 #: The groups whose totals are kept, by the name of their table.
 TOTALS = {"genre_totals": ["release_year", "genre"], "year_totals": ["release_year"], "label_totals": ["label"]}
+#: The end of a time that has not ended; runs are numbered from 1970 and never get there.
+_FOREVER = 2**62
 _SUMS = ("total_tracks", "popularity_sum", "rated_tracks")
 
 
-def snapshot_rows(chosen: DataFrame, pages: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
-    """Distinct track rows of the chosen (playlist_id, snapshot_id) snapshots, with these two columns."""
-    key = ["playlist_id", "snapshot_id"]
-    items = lv.page_items(lv.pages_of(pages, chosen.select(*key))).where(F.col("item.track").isNotNull())
-    return lv.enrich(lv.flatten_items(items, keep=key), artists, albums).select(*key, *TRACK_COLUMNS).dropDuplicates()
-
-
 def live_changes(news: DataFrame, rows: DataFrame, before: DataFrame) -> DataFrame:
     """The rows that each run adds to the live table or removes from it.
 
@@ -48,22 +43,31 @@ def live_changes(news: DataFrame, rows: DataFrame, before: DataFrame) -> DataFra
     table once, so it only goes when the last playlist drops it.
     """
     following = Window.partitionBy("playlist_id").orderBy("run")
-    spans = news.select("playlist_id", "snapshot_id", "run", F.lead("run").over(following).alias("until"))
-    replaced = news.groupBy("playlist_id").agg(F.min("run").alias("until")).withColumn("run", F.lit(0).cast("long"))
-    held = (rows.join(spans, ["playlist_id", "snapshot_id"]).select(*TRACK_COLUMNS, "run", "until")
-            .unionByName(before.join(replaced, "playlist_id", "left").select(
-                *TRACK_COLUMNS, F.lit(0).cast("long").alias("run"), "until"))
-            # Equal rows have equal hashes; a chance match only brings a row that proves unchanged.
-            .withColumn("hash", F.xxhash64(*TRACK_COLUMNS)))
-    touched = held.where("run > 0 or until is not null").select("hash").distinct()
-    moves = held.join(touched, "hash", "left_semi").select(*TRACK_COLUMNS, F.explode(F.array(
-        F.struct("run", F.lit(1).alias("playlists")), F.struct(F.col("until").alias("run"), F.lit(-1).alias("playlists")))).alias("move"))
-    moves = moves.select(*TRACK_COLUMNS, "move.*").where("run is not null").groupBy(*TRACK_COLUMNS, "run").agg(
-        F.sum("playlists").alias("playlists"))
-    in_order = Window.partitionBy(*TRACK_COLUMNS).orderBy("run")
-    present = moves.withColumn("present", (F.sum("playlists").over(in_order) > 0).cast("int"))
-    return present.select(*TRACK_COLUMNS, "run", (F.col("present") - F.lag("present", 1, 0).over(in_order)).alias("change")).where(
-        "run > 0 and change <> 0")
+    spans = news.select("playlist_id", "snapshot_id", "run", F.lead("run", 1, _FOREVER).over(following).alias("until"))
+    replaced = news.groupBy("playlist_id").agg(F.min("run").alias("until"))
+    start = F.lit(0).cast("long").alias("run")
+    moving = (rows.join(spans, ["playlist_id", "snapshot_id"]).select(*TRACK_COLUMNS, "run", "until")
+              .unionByName(before.join(replaced, "playlist_id").select(*TRACK_COLUMNS, start, "until")))
+    # Of the playlists that stay as they are, only rows matter that others get or lose.
+    staying = before.join(replaced, "playlist_id", "left_anti").select(*TRACK_COLUMNS, lv.row_hash()).join(
+        moving.select(lv.row_hash()).distinct(), "row_hash", "left_semi")
+    held = moving.unionByName(staying.select(*TRACK_COLUMNS, start, F.lit(_FOREVER).alias("until")))
+    # Equal rows are brought together once, with the times during which a playlist holds them.
+    times = held.groupBy(*TRACK_COLUMNS).agg(_merged(F.collect_set(F.struct("run", "until"))).alias("times"))
+    changes = F.flatten(F.transform("times", lambda t: F.array(
+        F.struct(t["run"].alias("run"), F.lit(1).alias("change")), F.struct(t["until"].alias("run"), F.lit(-1).alias("change")))))
+    return times.select(*TRACK_COLUMNS, F.inline(changes)).where((F.col("run") > 0) & (F.col("run") < _FOREVER))
+
+
+def _merged(times: Column) -> Column:
+    """Times (run, until) in order, those that overlap or touch joined into one."""
+    def add(merged, t):
+        last = F.try_element_at(merged, F.lit(-1))
+        longer = F.struct(last["run"].alias("run"), F.greatest(last["until"], t["until"]).alias("until"))
+        return F.when(last["until"] >= t["run"], F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(longer))).otherwise(
+            F.concat(merged, F.array(t)))
+
+    return F.aggregate(F.array_sort(times), F.array().cast("array<struct<run: long, until: long>>"), add)
 
 
 def _sum_changes(rows: DataFrame, keys: list[str]) -> DataFrame:
